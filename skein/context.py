@@ -61,3 +61,41 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``skein`` importable by Python workers, once per SparkContext.
+
+    Operators that run Python on executors (Pandas UDFs, grouped maps) call
+    this.  When the package is installed on the cluster nodes it is a no-op
+    in effect; otherwise a zip of the package is written to the shared
+    checkpoint folder and registered with ``addPyFile``.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_skein_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    target = f"{checkpoint_root(spark)}/skein/package/skein-{digest}.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        out = fs.create(hpath, True)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(target)
+    sc._skein_shipped = True
