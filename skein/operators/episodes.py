@@ -231,11 +231,11 @@ def ucb_select(nodes: DataFrame, cs=(1.0, 0.0)) -> DataFrame:
         F.slice("path", 1, F.col("depth") - 1).alias("parent_path"),
         F.get(F.col("path"), F.col("depth") - 1).alias("action"),
         "n", "q")
-    parents = nodes.select("board_size", F.col("path").alias("parent_path"), F.col("n").alias("N"))
+    parents = nodes.select("board_size", F.col("path").alias("parent_path"), F.col("n").alias("parent_n"))
     joined = children.join(parents, ["board_size", "parent_path"])
     joined = joined.withColumn("c", F.explode(F.array(*[F.lit(float(c)) for c in cs])))
     score = (-F.col("q") / F.col("n")
-             + F.col("c") * F.sqrt(F.lit(2.0) * F.log(F.col("N").cast("double")) / F.col("n")))
+             + F.col("c") * F.sqrt(F.lit(2.0) * F.log(F.col("parent_n").cast("double")) / F.col("n")))
     w = Window.partitionBy("board_size", "parent_path", "c").orderBy(F.col("score").desc(), F.col("action"))
     return (joined.withColumn("score", score)
             .withColumn("_r", F.row_number().over(w)).where("_r = 1")
