@@ -286,3 +286,48 @@ def prediction_blend(spark: SparkSession, root: str) -> DataFrame:
     arr = means.groupBy("file_name").agg(F.array_sort(F.collect_list(F.struct("p", "v"))).alias("a"))
     return runs.join(arr, "file_name").select(
         "file_name", "runs", F.transform("a", lambda s: s["v"]).alias("points"))
+
+
+# ---------------------------------------------------------------------------
+# Submission export
+# ---------------------------------------------------------------------------
+
+REQUESTED_POINTS = 30
+
+
+def restore_points(points: F.Column, f: F.Column, mx: F.Column, my: F.Column) -> F.Column:
+    """Crop-frame flat (x, y) coordinates back to the original image: ``(p + margin) / f``."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(points) / 2).cast("int") - 1),
+                       lambda i: F.struct(((F.get(points, 2 * i) + mx) / f).alias("x"),
+                                          ((F.get(points, 2 * i + 1) + my) / f).alias("y")))
+
+
+def landmark_submission(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Requested points of the blended test predictions, in image pixels, as a 61-column table.
+
+    Predictions of every run are averaged per file (NaN left out), restored
+    from the crop frame with the file's scale and margins, and the 30
+    requested point indices are gathered in order and truncated toward zero.
+    Requests for files without a prediction are skipped; an index outside the
+    971 points gives nulls.  The table is also written as a headed CSV.
+    """
+    out = out_dir or work_dir(spark, "landmark_submission")
+    blend = prediction_blend(spark, root)
+    frames = (load(spark, root, "landmark_predictions").where(F.col("split") == "test")
+              .groupBy("file_name").agg(F.min_by(F.struct("scale_coef", "margin_x", "margin_y"), "pred_id")
+                                        .alias("fr")))
+    restored = blend.join(frames, "file_name").select(
+        "file_name", restore_points(F.col("points"), F.col("fr.scale_coef"), F.col("fr.margin_x"),
+                                    F.col("fr.margin_y")).alias("pts"))
+    req = (load(spark, root, "point_requests")
+           .select("file_name", F.from_json(F.trim("point_ids"), "array<int>").alias("ids"))
+           .dropDuplicates(["file_name", "ids"]))
+    picked = req.join(restored, "file_name").select(
+        "file_name", F.transform("ids", lambda i: F.get(F.col("pts"), i)).alias("sel"))
+    cols = [F.col("file_name")]
+    for j in range(REQUESTED_POINTS):
+        p = F.get(F.col("sel"), j)
+        cols += [p["x"].cast("int").alias(f"Point_M{j}_X"), p["y"].cast("int").alias(f"Point_M{j}_Y")]
+    table = picked.select(*cols)
+    table.write.mode("overwrite").option("header", True).csv(f"{out}/submission")
+    return table
