@@ -5,7 +5,8 @@ inclusive running sums, for groups of any size.  The table is range-partitioned
 on (group, order); each range computes local positions and sums with a window
 over its own rows; the per-range totals (one row per range and group, a table
 the size of the partition count) give each range its starting offsets.  No
-group is ever gathered into a single task.
+group is ever gathered into a single task.  The range-partitioned rows are
+checkpointed to the session's shared checkpoint folder before use.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
     keyed = df
     for name, expr in sums.items():
         keyed = keyed.withColumn(f"_v_{name}", expr.cast("double"))
+    # Range bounds come from sampling; materialise the partitioned rows once so
+    # the local pass and the per-range totals see the very same ranges.
     ranged = (keyed.repartitionByRange(n, *[F.col(b) for b in by], *order_cols)
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
     local_w = (Window.partitionBy("_pid", *by).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_lpos", F.row_number().over(
