@@ -181,7 +181,7 @@ def plate_crops(spark: SparkSession, root: str) -> DataFrame:
     return joined.mapInPandas(run, CROPS)
 
 
-def batch_score(df: DataFrame, make_model, input_cols: list[str], output: str,
+def score_in_batches(df: DataFrame, make_model, input_cols: list[str], output: str,
                 return_type=T.DoubleType(), batch_size: int = SCORE_BATCH) -> DataFrame:
     """Run a user model over ``df`` in batches of ``batch_size`` rows, keeping every other column.
 
@@ -204,7 +204,7 @@ def _linear_model(weights, intercept):
     return make
 
 
-def batch_score_query(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def batch_score(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Score the regression test rows with the fitted model as a batch-scored user model."""
     out = out_dir or work_dir(spark, "batch_score")
     model = RJ.train_and_save(spark, root, out)
@@ -212,5 +212,5 @@ def batch_score_query(spark: SparkSession, root: str, out_dir: str | None = None
         (F.col("split") == "test") & F.col("packed").isNotNull() & (F.size("packed") == 3)
         & RJ.finite_array(F.col("packed")))
     cols = test.select("row_id", *[F.get(F.col("packed"), i).alias(f"x{i + 1}") for i in range(3)])
-    return batch_score(cols, _linear_model(model.weights, model.intercept), ["x1", "x2", "x3"],
+    return score_in_batches(cols, _linear_model(model.weights, model.intercept), ["x1", "x2", "x3"],
                        "prediction").select("row_id", "prediction")

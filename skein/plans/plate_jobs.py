@@ -215,7 +215,8 @@ def plate_text_recognition(spark: SparkSession, root: str) -> DataFrame:
     texts = decoded_plates(spark, root)
     placed = texts.join(det, "file").select(
         "file", "det_idx", "text",
-        F.get(F.get(F.col("boxes"), F.col("det_idx")), 0).cast("double").alias("x_min"))
+        F.coalesce(F.get(F.get(F.col("boxes"), F.col("det_idx")), 0).cast("double"),
+                   F.lit(float("inf"))).alias("x_min"))
     per_file = placed.groupBy("file").agg(
         F.count(F.lit(1)).cast("int").alias("plates"),
         F.array_sort(F.collect_list(F.struct("x_min", "det_idx", "text"))).alias("ordered"))
