@@ -30,9 +30,9 @@ def month_index(period: Column, base_year: int = 1993) -> Column:
     month = F.regexp_extract(p, PERIOD_PATTERN, 1)
     year = F.regexp_extract(p, PERIOD_PATTERN, 2)
     ok = p.rlike(PERIOD_PATTERN)
-    m = month.cast("int")
+    m = month.try_cast("int")
     return F.when(ok & (m >= 1) & (m <= 12),
-                  (year.cast("int") - F.lit(base_year)) * 12 + m)
+                  (year.try_cast("int") - F.lit(base_year)) * 12 + m)
 
 
 def standard_scale(df: DataFrame, by: Sequence[str], value: str = "value", t: str = "t",

@@ -67,7 +67,7 @@ def prepare_images(photos: DataFrame, size: int = CROP) -> DataFrame:
             out = []
             for r in pdf.itertuples(index=False):
                 img = IM.decode(r.data, r.height, r.width, r.channels, r.color == "BGR")
-                big = IM.resize(img, r.new_h, r.new_w)
+                big = np.clip(IM.resize(img, r.new_h, r.new_w), 0.0, 255.0)
                 crop = big[r.margin_y:r.margin_y + size, r.margin_x:r.margin_x + size]
                 out.append((r.file_name, r.path, r.scale_coef, r.margin_x, r.margin_y, 3, size,
                             IM.normalise_chw(crop).tobytes()))
@@ -164,7 +164,7 @@ def plate_crops(spark: SparkSession, root: str) -> DataFrame:
             for r in pdf.itertuples(index=False):
                 img = IM.decode(r.data, r.height, r.width, r.channels, r.color == "BGR").astype(float)
                 b = r.b
-                box = img[b["y_min"]:b["y_max"], b["x_min"]:b["x_max"]]
+                box = img[b["y_min"]:b["y_max"], b["x_min"]:b["x_max"]]  # half-open box crop
                 rect_w, rect_h = max(int(r.rect["rect_width"]), 1), max(int(r.rect["rect_height"]), 1)
                 corners = np.array([list(p) for p in r.ordered], float)
                 try:

@@ -136,7 +136,7 @@ def detection_rows(det: DataFrame) -> DataFrame:
 def detected_plates(det: DataFrame) -> DataFrame:
     """Detections scoring strictly above 0.95 with class name, integer box and corners."""
     d = detection_rows(det).where(F.col("score") > PASS_SCORE)
-    bbox = F.transform(F.get(F.col("boxes"), F.col("det_idx")), lambda v: v.cast("int"))
+    bbox = F.transform(F.get(F.col("boxes"), F.col("det_idx")), lambda v: v.try_cast("int"))
     d = d.withColumn("bbox", bbox)
     corners = F.coalesce(F.get(F.col("quads"), F.col("det_idx")),
                          G.box_corners(F.get(F.col("bbox"), 0), F.get(F.col("bbox"), 1),
