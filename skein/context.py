@@ -99,3 +99,21 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     sc._skein_shipped = True
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give a Python-heavy stage at least one partition per core.
+
+    Adaptive execution merges small shuffle outputs into few partitions, which
+    suits JVM operators but leaves per-group Python work on one core.  An
+    explicit ``repartition(n, keys)`` is kept as is, so grouped maps on
+    ``keys`` run on ``defaultParallelism`` tasks without another shuffle.
+    Without keys, rows are spread round-robin only when the input has fewer
+    partitions than cores.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if keys:
+        return df.repartition(n, *keys)
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.context import ship_package
+from skein.context import ship_package, spread
 
 PERIOD_PATTERN = r"^([0-9]{1,2})/([0-9]{4})$"
 
@@ -77,56 +77,100 @@ FIT_SCHEMA = T.StructType([
 ])
 
 
-def adam_fit(x: np.ndarray, y: np.ndarray, hidden: int, lr: float, epochs: int, seed: int):
-    """Full-batch Adam on mean squared error for ``y ~ w2 . relu(w1 x + b1) + b2``."""
+def init_params(hidden: int, seed: int):
+    """Initial weights of one series: uniform with fan-in bounds, drawn from ``seed``."""
     rng = np.random.default_rng(seed)
-    bound = 1.0  # fan-in 1 for the first layer
-    params = [rng.uniform(-bound, bound, hidden), rng.uniform(-bound, bound, hidden),
-              rng.uniform(-1 / np.sqrt(hidden), 1 / np.sqrt(hidden), hidden),
-              np.array([rng.uniform(-1 / np.sqrt(hidden), 1 / np.sqrt(hidden))])]
+    bound2 = 1 / np.sqrt(hidden)
+    return (rng.uniform(-1.0, 1.0, hidden), rng.uniform(-1.0, 1.0, hidden),
+            rng.uniform(-bound2, bound2, hidden), rng.uniform(-bound2, bound2))
+
+
+def adam_fit_many(x: np.ndarray, y: np.ndarray, mask: np.ndarray, init, lr: float, epochs: int):
+    """Full-batch Adam on mean squared error for many series at once.
+
+    ``x``, ``y``, ``mask`` are series x points (padded, mask 1 on real points);
+    ``init`` is (w1, b1, w2, b2) with a leading series axis.  Each series is
+    fitted independently - the arrays only batch the arithmetic.
+    Returns the final parameters and the per-epoch loss of every series.
+    """
+    params = [np.array(p, dtype=np.float64) for p in init]
     m = [np.zeros_like(p) for p in params]
     v = [np.zeros_like(p) for p in params]
-    b1_, b2_, eps = 0.9, 0.999, 1e-8
-    losses = []
-    n = len(x)
+    beta1, beta2, eps = 0.9, 0.999, 1e-8
+    n = mask.sum(axis=1)
+    losses = np.zeros((x.shape[0], epochs))
     for step in range(1, epochs + 1):
         w1, b1, w2, b2 = params
-        z = np.outer(x, w1) + b1
+        z = x[:, :, None] * w1[:, None, :] + b1[:, None, :]
         h = np.maximum(z, 0.0)
-        pred = h @ w2 + b2[0]
-        err = pred - y
-        losses.append(float(np.mean(err ** 2)))
-        g = 2.0 * err / n
-        gw2 = h.T @ g
-        gb2 = np.array([g.sum()])
-        gh = np.outer(g, w2) * (z > 0)
-        gw1 = gh.T @ x
-        gb1 = gh.sum(axis=0)
-        grads = [gw1, gb1, gw2, gb2]
+        pred = (h * w2[:, None, :]).sum(axis=2) + b2[:, None]
+        err = (pred - y) * mask
+        losses[:, step - 1] = (err ** 2).sum(axis=1) / n
+        g = 2.0 * err / n[:, None]
+        gh = g[:, :, None] * w2[:, None, :] * (z > 0)
+        grads = [(gh * x[:, :, None]).sum(axis=1), gh.sum(axis=1),
+                 (h * g[:, :, None]).sum(axis=1), g.sum(axis=1)]
         for i in range(4):
-            m[i] = b1_ * m[i] + (1 - b1_) * grads[i]
-            v[i] = b2_ * v[i] + (1 - b2_) * grads[i] ** 2
-            mh = m[i] / (1 - b1_ ** step)
-            vh = v[i] / (1 - b2_ ** step)
+            m[i] = beta1 * m[i] + (1 - beta1) * grads[i]
+            v[i] = beta2 * v[i] + (1 - beta2) * grads[i] ** 2
+            mh = m[i] / (1 - beta1 ** step)
+            vh = v[i] / (1 - beta2 ** step)
             params[i] = params[i] - lr * mh / (np.sqrt(vh) + eps)
     return params, losses
 
 
 def fit_mlp(df: DataFrame, by: Sequence[str], x: str = "t_scaled", y: str = "scaled",
-            hidden: int = 10, lr: float = 0.05, epochs: int = 200, seed: int = 0) -> DataFrame:
-    """One network per group: ``by`` columns plus weights, per-epoch loss and point count."""
+            hidden: int = 10, lr: float = 0.05, epochs: int = 200, seed: int = 0,
+            chunk: int = 256) -> DataFrame:
+    """One network per group: ``by`` columns plus weights, per-epoch loss and point count.
+
+    Rows are hash-partitioned by series and sorted, so each task sees whole
+    series one after another; it fits them ``chunk`` series at a time with one
+    vectorised Adam run, holding only the current chunk in memory.
+    """
     ship_package(df.sparkSession)
     by = list(by)
     schema = T.StructType([df.schema[c] for c in by] + list(FIT_SCHEMA.fields))
+    ordered = spread(df.select(*by, x, y), *by).sortWithinPartitions(*by)
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit_chunk(groups):
         import zlib
-        key = "|".join(str(pdf[c].iloc[0]) for c in by)
-        (w1, b1, w2, b2), losses = adam_fit(pdf[x].to_numpy(float), pdf[y].to_numpy(float),
-                                            hidden, lr, epochs, seed + zlib.crc32(key.encode()))
-        row = {c: pdf[c].iloc[0] for c in by}
-        row.update(w1=list(w1), b1=list(b1), w2=list(w2), b2=float(b2[0]), losses=losses,
-                   points=len(pdf))
-        return pd.DataFrame([row])
-
-    return df.select(*by, x, y).groupBy(*by).applyInPandas(fit, schema)
+        size = max(len(g) for _, g in groups)
+        xs = np.zeros((len(groups), size))
+        ys = np.zeros((len(groups), size))
+        mask = np.zeros((len(groups), size))
+        inits = []
+        for i, (key, g) in enumerate(groups):
+            k = len(g)
+            xs[i, :k] = g[x].to_numpy(float)
+            ys[i, :k] = g[y].to_numpy(float)
+            mask[i, :k] = 1.0
+            inits.append(init_params(hidden, seed + zlib.crc32("|".join(map(str, key)).encode())))
+        init = [np.stack([p[j] for p in inits]) for j in range(4)]
+        (w1, b1, w2, b2), losses = adam_fit_many(xs, ys, mask, init, lr, epochs)
+        rows = []
+        for i, (key, g) in enumerate(groups):
+            row = dict(zip(by, key))
+            row.update(w1=w1[i].tolist(), b1=b1[i].tolist(), w2=w2[i].tolist(), b2=float(b2[i]),
+                       losses=losses[i].tolist(), points=len(g))
+            rows.append(row)
+        return pd.DataFrame(rows, columns=schema.fieldNames())
+
+    def run(batches):
+        pending, carry = [], None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            groups = [(k if isinstance(k, tuple) else (k,), g) for k, g in pdf.groupby(by, sort=False, dropna=False)]
+            carry = groups[-1][1] if groups else None
+            for key, g in groups[:-1]:
+                pending.append((key, g))
+                if len(pending) >= chunk:
+                    yield fit_chunk(pending)
+                    pending = []
+        if carry is not None and len(carry):
+            pending.append((tuple(carry[c].iloc[0] for c in by), carry))
+        if pending:
+            yield fit_chunk(pending)
+
+    return ordered.mapInPandas(run, schema)

@@ -28,7 +28,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skein.context import list_dir, materialize, ship_package
+from skein.context import list_dir, materialize, ship_package, spread
 
 
 def _eq(left: str, right: str, cols: Sequence[str], next_cols: Sequence[str]) -> Column:
@@ -130,7 +130,8 @@ def _local_chunk(q: DataFrame, edges: DataFrame, group, state, next_state, actio
         return out[cols]
 
     if group:
-        return q.groupBy(*group).cogroup(edges.groupBy(*group)).applyInPandas(run, schema)
+        return (spread(q, *group).groupBy(*group)
+                .cogroup(spread(edges, *group).groupBy(*group)).applyInPandas(run, schema))
     # One group: a constant key keeps the cogroup well-defined.
     qk = q.withColumn("_g", F.lit(0))
     ek = edges.withColumn("_g", F.lit(0))

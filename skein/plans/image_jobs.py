@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.context import ship_package, work_dir
+from skein.context import ship_package, spread, work_dir
 from skein.functions import draws as D
 from skein.functions import geometry as G
 from skein.plans import landmark_jobs as LM
@@ -73,7 +73,7 @@ def prepare_images(photos: DataFrame, size: int = CROP) -> DataFrame:
                             IM.normalise_chw(crop).tobytes()))
             yield pd.DataFrame(out, columns=PREPARED.fieldNames())
 
-    return geo.mapInPandas(run, PREPARED)
+    return spread(geo).mapInPandas(run, PREPARED)
 
 
 def image_prepare(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +123,7 @@ def image_augment(spark: SparkSession, root: str) -> DataFrame:
                             warped.astype(np.float32).transpose(2, 0, 1).copy().tobytes()))
             yield pd.DataFrame(out, columns=AUGMENTED.fieldNames())
 
-    return drawn.mapInPandas(run, AUGMENTED)
+    return spread(drawn).mapInPandas(run, AUGMENTED)
 
 
 CROPS = T.StructType([
@@ -178,7 +178,7 @@ def plate_crops(spark: SparkSession, root: str) -> DataFrame:
                     out.append((r.file, int(r.plate_idx), boxed, out_w, out_h, res.tobytes()))
             yield pd.DataFrame(out, columns=CROPS.fieldNames())
 
-    return joined.mapInPandas(run, CROPS)
+    return spread(joined).mapInPandas(run, CROPS)
 
 
 def score_in_batches(df: DataFrame, make_model, input_cols: list[str], output: str,
