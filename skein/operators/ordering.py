@@ -57,3 +57,21 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
         out = out.withColumn(name, F.col(f"_l_{name}") + F.col(f"_off_{name}"))
     drop = ["_pid", "_lpos", "_off_cnt", *[f"_{p}_{n_}" for n_ in sums for p in ("v", "l", "off")]]
     return out.drop(*drop)
+
+
+def ordered_split(df: DataFrame, order: Sequence[Column | str], fraction: float = 0.8,
+                  label: str = "split") -> DataFrame:
+    """Label rows 'train' or 'val' by 1-based position i in ``order``: train when i < floor(fraction*N)."""
+    import math
+    n = df.count()
+    cut = math.floor(fraction * n)
+    ranked = running_totals(df, [], order)
+    return ranked.withColumn(label, F.when(F.col("_pos") + 1 < cut, "train").otherwise("val")).drop("_pos")
+
+
+def head_tail(df: DataFrame, order: Sequence[Column | str], n: int, last: bool = False) -> DataFrame:
+    """The first (or last) ``n`` rows in ``order``; Spark keeps a top-n per partition and merges."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if last:
+        cols = [c.desc() for c in cols]
+    return df.orderBy(*cols).limit(n)

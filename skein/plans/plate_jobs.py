@@ -133,6 +133,17 @@ def detection_rows(det: DataFrame) -> DataFrame:
                           "score": F.col("score").cast("double")})
 
 
+def label_name_lookup(dets: DataFrame, names: DataFrame, label_col: str = "label") -> DataFrame:
+    """Attach ``label_name`` from a class-name table ``(label, label_name)``.
+
+    The class list is a handful of rows, so it is broadcast; its size is
+    checked first and a shuffle join is used beyond the limit.
+    """
+    small = names.limit(10_001).count() <= 10_000
+    right = F.broadcast(names) if small else names
+    return dets.join(right, dets[label_col] == right["label"], "left").drop(right["label"])
+
+
 def detected_plates(det: DataFrame) -> DataFrame:
     """Detections scoring strictly above 0.95 with class name, integer box and corners."""
     d = detection_rows(det).where(F.col("score") > PASS_SCORE)
