@@ -99,21 +99,26 @@ def running_card_count(steps: DataFrame) -> DataFrame:
     """Running count per shoe over every shown card, restarting at each reshuffle.
 
     Cards are ordered by (ts, step_id) and then position within the step.  The
-    count restarts before the first card of a step whose ``reshuffled`` is true;
-    the reshuffle marks split each shoe into segments by a running sum.
+    count restarts before the first card of a step whose ``reshuffled`` is true.
+    Both running sums (of weights, and of reset marks, which numbers the
+    segments) come from range-partitioned prefix sums, so a shoe of any size is
+    spread over many tasks; the sum just before each reset is the base that
+    its segment subtracts.  Weights are multiples of 0.5, so the differences
+    are exact.
     """
+    from skein.operators.ordering import running_totals
+
     cards = steps.select("table_id", "step_id", "ts", "reshuffled",
                          F.posexplode("cards").alias("pos", "card"))
-    order = [F.col("ts"), F.col("step_id"), F.col("pos")]
-    upto = Window.partitionBy("table_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    seg = cards.withColumn(
-        "segment",
-        F.sum(F.when((F.col("pos") == 0) & F.col("reshuffled"), 1).otherwise(0)).over(upto))
-    in_seg = (Window.partitionBy("table_id", "segment").orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, 0))
-    return seg.select(
+    cards = cards.withColumn("w", card_weight(F.col("card"))).withColumn(
+        "reset", F.when((F.col("pos") == 0) & F.col("reshuffled"), 1).otherwise(0))
+    rt = running_totals(cards, ["table_id"], ["ts", "step_id", "pos"],
+                        {"cum": F.col("w"), "segment": F.col("reset")})
+    bases = (rt.where(F.col("reset") == 1)
+             .select("table_id", "segment", (F.col("cum") - F.col("w")).alias("base")))
+    return rt.join(bases, ["table_id", "segment"], "left").select(
         "table_id", "step_id", F.col("pos").cast("int").alias("pos"), F.col("card").cast("int").alias("card"),
-        F.sum(card_weight(F.col("card"))).over(in_seg).alias("running_count"))
+        (F.col("cum") - F.coalesce(F.col("base"), F.lit(0.0))).alias("running_count"))
 
 
 # ---------------------------------------------------------------------------
