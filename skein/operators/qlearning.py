@@ -145,7 +145,7 @@ def _local_chunk(q: DataFrame, edges: DataFrame, group, state, next_state, actio
 def fit_sweeps(transitions: DataFrame, group: Sequence[str], state: Sequence[str],
                next_state: Sequence[str], domain_size: Callable[[], Column], domain_py,
                alpha: str | float, gamma: str | float, sweeps: int, state_dir: str,
-               action: str = "action", chunk: int = 10,
+               action: str = "action", chunk: int = 25,
                local_limit: int = 2_000_000) -> DataFrame:
     """Q table after ``sweeps`` synchronous sweeps from zero: (group, state, action, n, q).
 
