@@ -5,9 +5,6 @@ from __future__ import annotations
 import json
 import os
 
-import pytest
-
-
 from skein.operators.ordering import head_tail, ordered_split
 from skein.plans import plate_jobs as PJ
 from skein.sources import formats as FM
