@@ -99,3 +99,23 @@ def test_hand_ingest_is_insensitive_to_repeats(spark, scratch):
     a = sorted(B.hand_log_ingest(spark, root, scratch + "/a").collect())
     b = sorted(B.hand_log_ingest(spark, twice, scratch + "/b").collect())
     assert a == b
+
+
+def test_area_resize_by_two_is_block_mean():
+    img = np.random.default_rng(1).integers(0, 256, (8, 6, 3)).astype(np.uint8)
+    want = img.reshape(4, 2, 3, 2, 3).astype(float).mean(axis=(1, 3))
+    assert np.allclose(IM.resize(img, 4, 3), want)
+
+
+def test_value_network_fits_final_rewards(spark):
+    # On final moves there is no bootstrap, so the fit is a regression on reward/11.
+    rows = BJ.dqn_offline_fit(spark, data_folder("sf0.01")).collect()
+    tr = [r for r in BJ.board_transitions(spark, data_folder("sf0.01")).collect() if r["done"]]
+    for n in (3, 4):
+        w = np.array([r["weights"] for r in sorted(rows, key=lambda r: r["action"]) if r["board_size"] == n])
+        assert len([r for r in rows if r["board_size"] == n][0]["td_mse_history"]) == BJ.DQN_ITERATIONS
+        part = [r for r in tr if len(r["board"]) == n * n]
+        phi = BJ._features([r["board"] for r in part], n)
+        q = np.einsum("ij,ij->i", phi, w[[r["action"] for r in part]])
+        target = np.array([r["reward"] / 11 for r in part])
+        assert np.mean((q - target) ** 2) < np.mean(target ** 2)

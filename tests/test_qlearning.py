@@ -202,3 +202,29 @@ def test_replay_sample_is_drawn_from_recent_buffer(spark):
             assert set(picked[lid]) <= buf
     again = sorted(r["move_id"] for r in BJ.replay_sample(spark, root).repartition(3).collect())
     assert again == sorted(s["move_id"] for s in sample)
+
+
+def test_param_sweep_scores_match_definition(spark, scratch):
+    import datetime as dt
+
+    root = data_folder("sf0.01")
+    rows = [r.asDict() for r in B.blackjack_transitions(spark, root).collect()]
+    starts = {}
+    for r in rows:
+        starts[r["episode_id"]] = min(starts.get(r["episode_id"], r["ts"]), r["ts"])
+    cut = dt.datetime(2026, 6, 1)
+    train = [r for r in rows if starts[r["episode_id"]].replace(tzinfo=None) < cut]
+    held = [r for r in rows if starts[r["episode_id"]].replace(tzinfo=None) >= cut]
+    got = {(r["gamma"], r["alpha"]): r["score"] for r in B.param_sweep(spark, root, scratch).collect()}
+    for gamma, alpha in [(0.5, 0.1), (1.0, 1e-3), (0.9, 1.0)]:
+        q, _ = sweeps(train, lambda r: tuple(r[c] for c in STATE), lambda r: tuple(r[c] for c in NEXT),
+                      lambda s: 3, alpha, gamma, B.Q_SWEEPS)
+        per_state = defaultdict(dict)
+        for (*s, a), v in q.items():
+            per_state[tuple(s)][a] = v
+        total = 0.0
+        for r in held:
+            acts = per_state.get(tuple(r[c] for c in NEXT), {})
+            boot = 0.0 if r["done"] else max([*acts.values(), *([0.0] if len(acts) < 3 else [])])
+            total += abs(r["reward"] + gamma * boot - per_state.get(tuple(r[c] for c in STATE), {}).get(r["action"], 0.0))
+        assert got[(gamma, alpha)] == pytest.approx(total / len(held), rel=1e-9)
