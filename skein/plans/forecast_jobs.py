@@ -60,27 +60,42 @@ def series(spark: SparkSession, root: str) -> DataFrame:
     return to_long(latest_reports(valid.select("row_id", "list_name", "t", *[c for _, c in MEASURES])))
 
 
-def perf_series_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Validate periods, quarantine bad rows, keep latest reports, write the long table.
+MERGE_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("list_name"), F.lit(MERGE_BUCKETS)).cast("int")
 
-    When ``out_dir`` already holds a report table from an earlier load, the
-    new rows are merged into it (a later report replaces the stored one) and
-    the long table is rebuilt from the merged reports.
+
+def perf_series_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Validate periods, quarantine bad rows, keep latest reports, merge into the long table.
+
+    The report and long tables under ``out_dir`` are partitioned by a hash
+    bucket of the list name.  A load reads only the stored buckets its rows
+    touch, merges them with the new rows (the larger row_id wins per list and
+    period), stages the result and replaces just those buckets with a dynamic
+    partition overwrite, so a later report replaces the stored value and
+    untouched lists are never rewritten.
     """
     out = out_dir or work_dir(spark, "perf_series_load")
     valid, bad = valid_rows(spark, root)
-    bad.drop("t").write.mode("overwrite").parquet(f"{out}/quarantine")
-    incoming = valid.select("row_id", "list_name", "t", *[c for _, c in MEASURES])
-    version = 0
+    bad.drop("t").write.mode("append").parquet(f"{out}/quarantine")
+    incoming = valid.select("row_id", "list_name", "t", *[c for _, c in MEASURES]).withColumn("bucket", _bucket())
     existing = None
-    while path_exists(spark, f"{out}/reports/v={version}"):
-        version += 1
-    if version:
-        existing = spark.read.parquet(f"{out}/reports/v={version - 1}")
-    merged = merge_reports(existing, incoming)
-    merged.write.parquet(f"{out}/reports/v={version}")
-    to_long(spark.read.parquet(f"{out}/reports/v={version}")).write.mode("overwrite").parquet(f"{out}/series")
-    return spark.read.parquet(f"{out}/series")
+    if path_exists(spark, f"{out}/reports"):
+        touched = incoming.select("bucket").distinct()
+        existing = spark.read.parquet(f"{out}/reports").join(F.broadcast(touched), "bucket", "left_semi")
+    merged = merge_reports(existing.drop("bucket") if existing is not None else None,
+                           incoming.drop("bucket")).withColumn("bucket", _bucket())
+    stage = work_dir(spark, "perf_series_load_stage")
+    merged.write.partitionBy("bucket").parquet(f"{stage}/reports")
+    staged = spark.read.parquet(f"{stage}/reports")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(f"{out}/reports"))
+    long = to_long(staged.drop("bucket")).withColumn("bucket", _bucket())
+    (long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(f"{out}/series"))
+    return spark.read.parquet(f"{out}/series").drop("bucket")
 
 
 def scaled(spark: SparkSession, root: str) -> DataFrame:

@@ -61,3 +61,24 @@ def test_reports_merge_keeps_latest(spark, scratch):
     first = FJ.perf_series_load(spark, root, scratch).count()
     again = FJ.perf_series_load(spark, root, scratch).count()
     assert first == again
+
+
+def test_later_load_replaces_only_its_lists(spark, scratch):
+    import os
+    root = data_folder("sf0.01")
+    out = os.path.join(scratch, "out")
+    first = {(r["list_name"], r["t"], r["measure"]): r["value"] for r in FJ.perf_series_load(spark, root, out).collect()}
+    # A made-up later report for one list and period, with a larger row id and new values.
+    key = sorted(first)[0]
+    raw = spark.read.parquet(f"{root}/perf_lists.parquet")
+    later = os.path.join(scratch, "later")
+    period = f"{(key[1] - 1) % 12 + 1:02d}/{1993 + (key[1] - 1) // 12}"
+    spark.createDataFrame([(10**12, key[0], period, 1.0, None, 3.0)], raw.schema) \
+        .write.parquet(f"{later}/perf_lists.parquet")
+    second = {(r["list_name"], r["t"], r["measure"]): r["value"] for r in FJ.perf_series_load(spark, later, out).collect()}
+    assert second[(key[0], key[1], "rank1")] == 1.0
+    assert (key[0], key[1], "rank500") not in second
+    assert second[(key[0], key[1], "sum")] == 3.0
+    for k, v in first.items():
+        if k[:2] != key[:2]:
+            assert second[k] == v
