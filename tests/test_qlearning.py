@@ -228,3 +228,25 @@ def test_param_sweep_scores_match_definition(spark, scratch):
             boot = 0.0 if r["done"] else max([*acts.values(), *([0.0] if len(acts) < 3 else [])])
             total += abs(r["reward"] + gamma * boot - per_state.get(tuple(r[c] for c in STATE), {}).get(r["action"], 0.0))
         assert got[(gamma, alpha)] == pytest.approx(total / len(held), rel=1e-9)
+
+
+def test_board_td_targets_match_definition(spark, board_rows, scratch):
+    q, _ = sweeps(board_rows, lambda r: (r["learner_id"], r["board"]),
+                  lambda r: (r["learner_id"], r["next_board"]), lambda s: len(s[1]),
+                  BJ.Q_ALPHA, BJ.Q_GAMMA, BJ.Q_SWEEPS)
+    per_state = defaultdict(dict)
+    for (lid, b, a), v in q.items():
+        per_state[(lid, b)][a] = v
+    got = {r["move_id"]: r for r in BJ.board_td_targets(spark, data_folder("sf0.001"), scratch).collect()}
+    assert len(got) == len(board_rows)
+    for r in board_rows:
+        boot = 0.0
+        if not r["done"]:
+            acts = per_state.get((r["learner_id"], r["next_board"]), {})
+            vals = list(acts.values()) + ([0.0] if len(acts) < len(r["next_board"]) else [])
+            boot = max(vals)
+        target = r["reward"] / BJ.TD_REWARD_SCALE + BJ.Q_GAMMA * boot
+        g = got[r["move_id"]]
+        assert g["learner_id"] == r["learner_id"]
+        assert g["target"] == pytest.approx(target, abs=1e-12)
+        assert g["residual"] == pytest.approx(target - per_state[(r["learner_id"], r["board"])][r["action"]], abs=1e-12)
