@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result plain SQL can state.
+"""Result SQL for the jobs whose result plain SQL can state.
 
 Each ``<query>.sql`` file beside the job modules computes, in DuckDB over the
 raw tables registered as views under their table names, the same result as
@@ -12,7 +12,7 @@ from importlib import resources
 _PACKAGES = ("skein.plans", "skein.streaming")
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Query name -> SQL text."""
     out: dict[str, str] = {}
     for pkg in _PACKAGES:
