@@ -52,14 +52,11 @@ def prepare_images(photos: DataFrame, size: int = CROP) -> DataFrame:
     ``pixels`` holds float32 values ``(v/255 - 0.5)/0.5`` in channel-first order.
     """
     ship_package(photos.sparkSession)
-    f = F.lit(float(size)) / F.least("height", "width").cast("double")
     geo = photos.select(
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), "path", "height", "width",
-        "channels", "color", "data", f.alias("scale_coef"))
-    geo = geo.withColumns({"new_h": F.bround(F.col("height") * F.col("scale_coef"), 0).cast("int"),
-                           "new_w": F.bround(F.col("width") * F.col("scale_coef"), 0).cast("int")})
-    geo = geo.withColumns({"margin_x": F.floor((F.col("new_w") - size) / 2).cast("int"),
-                           "margin_y": F.floor((F.col("new_h") - size) / 2).cast("int")})
+        "channels", "color", "data")
+    geo = LM.center_crop(LM.scale_min_side(geo, size), size).withColumns(
+        {"new_h": F.col("new_h").cast("int"), "new_w": F.col("new_w").cast("int")})
 
     def run(batches):
         from skein.operators import images as IM

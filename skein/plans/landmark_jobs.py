@@ -142,18 +142,26 @@ def scale_and_crop(points: F.Column, f: F.Column, mx: F.Column, my: F.Column) ->
         (p["x"].cast("double") * f - mx).alias("x"), (p["y"].cast("double") * f - my).alias("y")))
 
 
+def scale_min_side(df: DataFrame, size: int = CROP) -> DataFrame:
+    """Adds ``scale_coef`` = size / min(height, width) and the new sides, rounded half to even."""
+    f = F.lit(float(size)) / F.least("height", "width").cast("double")
+    return (df.withColumn("scale_coef", f)
+            .withColumn("new_h", F.bround(F.col("height") * F.col("scale_coef"), 0))
+            .withColumn("new_w", F.bround(F.col("width") * F.col("scale_coef"), 0)))
+
+
+def center_crop(df: DataFrame, size: int = CROP) -> DataFrame:
+    """Adds the centre-crop margins ``floor((new side - size) / 2)``."""
+    return (df.withColumn("margin_x", F.floor((F.col("new_w") - size) / 2).cast("int"))
+            .withColumn("margin_y", F.floor((F.col("new_h") - size) / 2).cast("int")))
+
+
 def samples(spark: SparkSession, root: str) -> DataFrame:
     """Split, scale the shorter side to 128, centre-crop and move the points."""
     ann = annotations(spark, root)
     pos = line_positions(spark, root)
     photos = photo_per_name(spark, root)
-    s = ann.join(pos, "line_no").join(photos, "file_name")
-    f = F.lit(float(CROP)) / F.least("height", "width").cast("double")
-    s = s.withColumn("scale_coef", f)
-    new_h = F.bround(F.col("height") * F.col("scale_coef"), 0)
-    new_w = F.bround(F.col("width") * F.col("scale_coef"), 0)
-    s = s.withColumn("margin_x", F.floor((new_w - CROP) / 2).cast("int")) \
-         .withColumn("margin_y", F.floor((new_h - CROP) / 2).cast("int"))
+    s = center_crop(scale_min_side(ann.join(pos, "line_no").join(photos, "file_name")))
     return s.select("file_name", "line_no", "split", "scale_coef", "margin_x", "margin_y",
                     scale_and_crop(F.col("points"), F.col("scale_coef"), F.col("margin_x"),
                                    F.col("margin_y")).alias("points"))
@@ -256,17 +264,7 @@ def landmark_val_loss(spark: SparkSession, root: str) -> DataFrame:
     j = pred.join(truth, "file_name")
     f, mx, my = F.col("scale_coef"), F.col("margin_x"), F.col("margin_y")
     flat = F.flatten(F.transform("truth", lambda p: F.array(p["x"] * f - mx, p["y"] * f - my)))
-    diffs = F.filter(F.zip_with(F.col("points"), flat, lambda a, b: F.struct(
-        a.cast("double").alias("p"), (a.cast("double") - b).alias("d"))), lambda s: ~F.isnan(s["p"]))
-    per_row = j.select("run_name", "epoch",
-                       F.aggregate(diffs, F.lit(0.0), lambda acc, s: acc + s["d"] * s["d"]).alias("sq"),
-                       F.aggregate(diffs, F.lit(0.0), lambda acc, s: acc + F.abs(s["d"])).alias("ab"),
-                       F.size(diffs).alias("cnt"))
-    return (per_row.groupBy("run_name", "epoch")
-            .agg(F.count(F.lit(1)).cast("long").alias("rows"), F.sum("sq").alias("sq"),
-                 F.sum("ab").alias("ab"), F.sum("cnt").alias("cnt"))
-            .select("run_name", "epoch", "rows", (F.col("sq") / F.col("cnt")).alias("mse"),
-                    (F.col("ab") / F.col("cnt")).alias("mae")))
+    return regression_loss(j.withColumn("flat_truth", flat), "points", "flat_truth", ["run_name", "epoch"])
 
 
 def best_checkpoint(spark: SparkSession, root: str) -> DataFrame:
@@ -302,6 +300,31 @@ def restore_points(points: F.Column, f: F.Column, mx: F.Column, my: F.Column) ->
                                           ((F.get(points, 2 * i + 1) + my) / f).alias("y")))
 
 
+def landmark_gather(points: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Requested points per file: ``wanted(file_name, ids)`` joined to ``points(file_name, pts)``.
+
+    Points are picked in the requested order; an index beyond the list gives null.
+    """
+    return wanted.join(points, "file_name").select(
+        "file_name", F.transform("ids", lambda i: F.get(F.col("pts"), i)).alias("sel"))
+
+
+def regression_loss(df: DataFrame, pred: str, target: str, by: list[str]) -> DataFrame:
+    """Per group: exact mean squared and absolute error over scalars or coordinate arrays.
+
+    Array columns are compared element by element; NaN predictions are left out.
+    """
+    diffs = F.filter(F.zip_with(F.col(pred), F.col(target), lambda a, b: F.struct(
+        a.cast("double").alias("p"), (a.cast("double") - b.cast("double")).alias("d"))), lambda s: ~F.isnan(s["p"]))
+    per_row = df.select(*by, F.aggregate(diffs, F.lit(0.0), lambda acc, s: acc + s["d"] * s["d"]).alias("sq"),
+                        F.aggregate(diffs, F.lit(0.0), lambda acc, s: acc + F.abs(s["d"])).alias("ab"),
+                        F.size(diffs).alias("cnt"))
+    return (per_row.groupBy(*by)
+            .agg(F.count(F.lit(1)).cast("long").alias("rows"), F.sum("sq").alias("sq"),
+                 F.sum("ab").alias("ab"), F.sum("cnt").alias("cnt"))
+            .select(*by, "rows", (F.col("sq") / F.col("cnt")).alias("mse"), (F.col("ab") / F.col("cnt")).alias("mae")))
+
+
 def landmark_submission(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Requested points of the blended test predictions, in image pixels, as a 61-column table.
 
@@ -322,8 +345,7 @@ def landmark_submission(spark: SparkSession, root: str, out_dir: str | None = No
     req = (load(spark, root, "point_requests")
            .select("file_name", F.from_json(F.trim("point_ids"), "array<int>").alias("ids"))
            .dropDuplicates(["file_name", "ids"]))
-    picked = req.join(restored, "file_name").select(
-        "file_name", F.transform("ids", lambda i: F.get(F.col("pts"), i)).alias("sel"))
+    picked = landmark_gather(restored, req)
     cols = [F.col("file_name")]
     for j in range(REQUESTED_POINTS):
         p = F.get(F.col("sel"), j)

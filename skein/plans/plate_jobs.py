@@ -144,9 +144,14 @@ def label_name_lookup(dets: DataFrame, names: DataFrame, label_col: str = "label
     return dets.join(right, dets[label_col] == right["label"], "left").drop(right["label"])
 
 
+def score_filter(rows: DataFrame, threshold: float = PASS_SCORE) -> DataFrame:
+    """Detection rows whose score (as a double) is strictly above ``threshold``."""
+    return rows.where(F.col("score").cast("double") > F.lit(float(threshold)))
+
+
 def detected_plates(det: DataFrame) -> DataFrame:
     """Detections scoring strictly above 0.95 with class name, integer box and corners."""
-    d = detection_rows(det).where(F.col("score") > PASS_SCORE)
+    d = score_filter(detection_rows(det))
     bbox = F.transform(F.get(F.col("boxes"), F.col("det_idx")), lambda v: v.try_cast("int"))
     d = d.withColumn("bbox", bbox)
     corners = F.coalesce(F.get(F.col("quads"), F.col("det_idx")),
@@ -205,9 +210,12 @@ def file_key_lookup(spark: SparkSession, root: str) -> DataFrame:
             .join(by_stem, "stem", "left").select("file", "photo_path"))
 
 
-def decoded_plates(spark: SparkSession, root: str) -> DataFrame:
-    """Per (file, det_idx): the two views' logits summed (one view alone if missing), decoded."""
-    logits = load(spark, root, "plate_logits")
+def two_view_logit_sum(logits: DataFrame) -> DataFrame:
+    """Per (file, det_idx): the 'box' and 'warp' logits added element by element.
+
+    Each view counts once, from its row with the smallest logit_id; a plate
+    with a single view keeps that view alone.
+    """
     w = Window.partitionBy("file", "det_idx", "view").orderBy("logit_id")
     first = (logits.withColumn("_r", F.row_number().over(w)).where("_r = 1")
              .select("file", "det_idx", "view", X.as_double_logits(F.col("logits")).alias("l")))
@@ -217,7 +225,13 @@ def decoded_plates(spark: SparkSession, root: str) -> DataFrame:
     total = (F.when(F.col("box").isNull(), F.col("warp"))
              .when(F.col("warp").isNull(), F.col("box"))
              .otherwise(X.add_logits(F.col("box"), F.col("warp"))))
-    return views.select("file", "det_idx", X.ctc_greedy_decode(total).alias("text"))
+    return views.select("file", "det_idx", total.alias("logits"))
+
+
+def decoded_plates(spark: SparkSession, root: str) -> DataFrame:
+    """Per (file, det_idx): the two views' logits summed (one view alone if missing), decoded."""
+    summed = two_view_logit_sum(load(spark, root, "plate_logits"))
+    return summed.select("file", "det_idx", X.ctc_greedy_decode(F.col("logits")).alias("text"))
 
 
 def plate_text_recognition(spark: SparkSession, root: str) -> DataFrame:
