@@ -7,13 +7,16 @@ the previous sweep's table.  The transitions are first reduced to
 * ``pairs``: per (group, s, a) the transition count and reward sum, and
 * ``edges``: per (group, s, a, s') the count of non-terminal transitions,
 
-so each sweep costs one aggregate for state values, one join of the edges with
-those values and one join back to the table - work proportional to the number
-of distinct pairs and edges, not to the log.  ``group`` columns keep
-independent tables apart (one per learner, or one per hyper-parameter setting).
-
-Each sweep's table is written under a state folder, which cuts the lineage and
-lets a stopped fit resume from the last completed sweep.
+so the work per sweep is proportional to the number of distinct pairs and
+edges, not to the log.  ``group`` columns keep independent tables apart (one
+per learner, or one per hyper-parameter setting).
+
+Two execution paths share that reduction.  A group whose pairs and edges fit a
+checked size runs several sweeps inside one task (a cogrouped NumPy kernel);
+a larger group runs each sweep as distributed operators - one aggregate for
+state values, one join of the edges with those values and one join back to
+the table.  Progress is written under a state folder after every chunk of
+sweeps, which cuts the lineage and lets a stopped fit resume.
 
 The state value of s' is the maximum over its whole action domain, where
 actions missing from the table count as 0; terminal transitions do not
