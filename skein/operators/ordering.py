@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.context import checkpoint_root
+
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
                    sums: Mapping[str, Column] | None = None,
@@ -28,6 +30,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
     """
     sums = dict(sums or {})
     spark = df.sparkSession
+    checkpoint_root(spark)  # the shared folder checkpoint() writes to
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     keyed = df
