@@ -75,7 +75,8 @@ def update_hand(key, batches, state):
         out.append((c_policy, -1, -c_return))
     if complete and not (counted and policy == c_policy and ret == c_return):
         out.append((policy, 1, ret))
-    state.update((ids, steps, dones, rewards, policies, complete, policy if complete else None,
+    # Neutral values (not nulls) while a hand is not counted keep the state columns typed.
+    state.update((ids, steps, dones, rewards, policies, complete, policy if complete else "",
                   ret if complete else 0.0))
     if out:
         yield pd.DataFrame(out, columns=["policy", "d_hands", "d_return"])
