@@ -6,13 +6,15 @@ take a few array passes instead of a Python call per word.  Null texts are empty
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 U = np.uint64
-BASE = 0x9E3779B97F4A7C15           # odd, so it has an inverse modulo 2**64
-INVERSE = pow(BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15           # odd: multiplying by it loses nothing modulo 2**64
+SHORT = 64                          # longest span that is hashed eight bytes at a time
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -22,31 +24,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(31))
 
 
-BYTE_CODES = mix(np.arange(1, 257, dtype=U) * U(BASE))
-
-
-def _low_powers(base: int) -> np.ndarray:
-    out = np.full(1 << 16, U(base))
-    out[0] = U(1)
-    return np.multiply.accumulate(out)
-
-
-LOW, LOW_INVERSE = _low_powers(BASE), _low_powers(INVERSE)
-
-
-def _powers(n: int) -> np.ndarray:
-    """``BASE ** i`` for i below n."""
-    high = np.array([pow(BASE, i << 16, 1 << 64) for i in range((n >> 16) + 1)], dtype=U)
-    return (high[:, None] * LOW[None, :]).ravel()[:n]
-
-
-def _inverse_powers(at: np.ndarray) -> np.ndarray:
-    """``BASE ** -i`` for each i in ``at``."""
-    top = int(at.max()) >> 16 if len(at) else 0
-    high = np.array([pow(INVERSE, i << 16, 1 << 64) for i in range(top + 1)], dtype=U)
-    return high[at >> 16] * LOW_INVERSE[at & 0xFFFF]
-
-
 def text_bytes(column) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column in one array, and the offsets of its n + 1 borders."""
     if isinstance(column, pa.ChunkedArray):
@@ -78,9 +55,19 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; equal bytes give equal hashes."""
-    sums = np.zeros(len(data) + 1, U)
-    np.cumsum(BYTE_CODES[data] * _powers(len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _inverse_powers(starts) + (ends - starts).astype(U))
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, U, padded, strides=(1,))      # the eight bytes from any position
+    size = ends - starts
+    out = mix(size.astype(U) + U(1))
+    left = np.flatnonzero(size <= SHORT)
+    done = 0
+    while len(left := left[size[left] > done]):
+        spare = np.maximum(0, done + 8 - size[left]).astype(U) * U(8)
+        out[left] = mix(out[left] * U(BASE) + (eight[starts[left] + done] << spare))
+        done += 8
+    for i in np.flatnonzero(size > SHORT):
+        out[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return out
 
 
 def window_hashes(items: np.ndarray, width: int) -> np.ndarray:
@@ -112,11 +99,19 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether each value occurs in a sorted array, by binary search."""
+    """Whether each 64-bit hash occurs in a sorted array of them.
+
+    A table of low bits sorts out most values that don't; the others are looked up by binary search.
+    """
     if not len(ordered):
         return np.zeros(len(values), bool)
-    at = np.searchsorted(ordered, values)
-    return ordered[np.minimum(at, len(ordered) - 1)] == values
+    low = U((1 << max(10, (16 * len(ordered)).bit_length())) - 1)
+    table = np.zeros(int(low) + 1, bool)
+    table[ordered & low] = True
+    found = table[values & low]
+    asked = values[found]
+    found[found] = ordered[np.minimum(np.searchsorted(ordered, asked), len(ordered) - 1)] == asked
+    return found
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 4 << 20):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.llm.substring_dedup import remove_repeated_passages
+from skein.llm.suffix_dedup import remove_repeated_strings
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,3 +15,8 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that stay after every passage of 20 words is kept only where it first appears."""
     return remove_repeated_passages(_documents(spark, tables_dir), texts=False).drop("kept_text")
+
+
+def string_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes that stay once every 200-byte string that occurs more than once is gone."""
+    return remove_repeated_strings(_documents(spark, tables_dir), keep=False).drop("kept")
