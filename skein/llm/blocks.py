@@ -20,7 +20,7 @@ MESSAGE = "bucket int, block int, keys binary, more binary"
 SCHEMA = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("more", pa.binary())])
 
 
-def text_blocks(docs: DataFrame, block_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
+def text_blocks(docs: DataFrame, block_bytes: int = 2 << 20) -> tuple[DataFrame, int]:
     """``docs`` as (block, doc_id, text), null texts empty, and the number of blocks."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, math.ceil(size / block_bytes))

@@ -158,6 +158,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 200, crowd: int = 4096
         raise ValueError(f"width must be at least {2 * GRAM}")
     ship_package(docs.sparkSession)
     blocks, count = text_blocks(docs)
+    shards = 4 * count           # about a megabyte of stretches each, which sorts in cache
 
     def anchors(table: pa.Table) -> pa.Table:
         keys, starts, sizes = _stretches(*text_bytes(in_order(table)["text"]), width)
@@ -183,7 +184,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 200, crowd: int = 4096
         data, _ = text_bytes(in_order(table)["text"])
         raw, block = data.tobytes(), table["block"][0].as_py()
         keys, more = received(runs), received(runs, np.uint32, "more").reshape(-1, 3).astype(np.int64)
-        shard = ((keys >> U(32)) * U(count) >> U(32)).tolist()
+        shard = ((keys >> U(32)) * U(shards) >> U(32)).tolist()
         bundles: dict[int, dict[bytes, list[int]]] = {}
         for to, (start, size, crowded) in zip(shard, more.tolist()):
             if not crowded:
@@ -197,7 +198,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 200, crowd: int = 4096
         at = np.concatenate([np.arange(s, s + n) for s, n, _ in hot.tolist()])
         windows = window_hashes(mix(data.astype(U) + U(1)), width)[at]
         by = np.argsort(windows)
-        return pa.concat_tables([out, send(-1 - block, count, windows[by], at[by].astype(np.uint32))])
+        return pa.concat_tables([out, send(-1 - block, shards, windows[by], at[by].astype(np.uint32))])
 
     def sort_suffixes(table: pa.Table) -> pa.Table:
         places: dict[bytes, list[tuple[int, np.ndarray]]] = {}
