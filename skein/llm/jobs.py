@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from skein.context import work_dir
+from skein.llm.byte_tokens import encode_documents
+from skein.llm.packing import pack_documents
 from skein.llm.substring_dedup import remove_repeated_passages
 from skein.llm.suffix_dedup import remove_repeated_strings
+from skein.llm.token_files import read_tokens, write_tokens
+
+
+def _tokenizer(name: str) -> str:
+    """A file of the folder of public tokenizers, which ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,3 +31,21 @@ def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def string_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes that stay once every 200-byte string that occurs more than once is gone."""
     return remove_repeated_strings(_documents(spark, tables_dir), keep=False).drop("kept")
+
+
+def token_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's ids lie in token files written in document order, checked by reading them back."""
+    path = work_dir(spark, "tokens")
+    write_tokens(_documents(spark, tables_dir), _tokenizer("word_bpe_49k.json"), path, end_id=2)
+    return read_tokens(spark, path, ids=False).drop("ids")
+
+
+def byte_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level ids of every document and proof that they decode to its bytes."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    return encode_documents(_documents(spark, tables_dir), ranks, ids=False).drop("ids")
+
+
+def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training sequences of 2048 tokens: the place of every piece of every document."""
+    return pack_documents(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"))
