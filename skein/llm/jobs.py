@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skein.context import work_dir
 from skein.llm.byte_tokens import encode_documents
 from skein.llm.packing import pack_documents
+from skein.llm.quality_rules import fit_quality_model, rate_quality
 from skein.llm.substring_dedup import remove_repeated_passages
 from skein.llm.suffix_dedup import remove_repeated_strings
+from skein.llm.text_model import score_documents
 from skein.llm.token_files import read_tokens, write_tokens
 
 
@@ -49,3 +51,14 @@ def byte_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens: the place of every piece of every document."""
     return pack_documents(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"))
+
+
+def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is under a language model of the others."""
+    return score_documents(_documents(spark, tables_dir))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics and the verdict of the quality rules, learnt from ``labels``, for every document."""
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return rate_quality(docs, fit_quality_model(docs, labels))

@@ -147,7 +147,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             own[own == 3] = np.frombuffer(more[len(keys):], np.uint32)
             codes.append(code >> 2)
             counts.append(own)
-        keys, root, own = np.concatenate(parts), np.exp2(-np.concatenate(codes) / 2.0), np.concatenate(counts)
+        keys, root, own = np.concatenate(parts), np.exp2(np.concatenate(codes) / -2.0), np.concatenate(counts)
         order = np.argsort(keys)
         pairs = _grouped(keys[order])                      # a context and a next token
         times = np.add.reduceat(own[order], pairs)

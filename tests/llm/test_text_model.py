@@ -38,7 +38,6 @@ def test_tree_predicts_held_out_texts_better_than_the_root(spark):
     scored = score_documents(docs).filter("held_out").toPandas()
     assert scored.score.sum() > 0.97 * scored.base_score.sum()            # both are negative
     assert (scored.score > scored.base_score - 0.01 * scored.n_tokens).mean() > 0.95
-    print(scored.score.sum(), scored.base_score.sum())
 
 
 def test_no_documents(spark):
