@@ -52,6 +52,20 @@ def answers(rows: list[tuple[int, bytes, bytes]]) -> pa.Table:
                     schema=SCHEMA)
 
 
+def squeezed(values: np.ndarray, width: int) -> bytes:
+    """Unsigned numbers of at most ``width`` bytes, compressed one byte plane after the other."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def opened(data: bytes, width: int) -> np.ndarray:
+    """The numbers in ``squeezed``'s result, as 64-bit ones."""
+    n = int.from_bytes(data[:4], "little")
+    out = np.zeros((n, 8), np.uint8)
+    out[:, :width] = np.frombuffer(pa.decompress(data[4:], n * width, "zstd", asbytes=True), np.uint8).reshape(width, n).T
+    return out.view("<u8").ravel()
+
+
 def received(table: pa.Table, dtype=np.uint64, column: str = "keys") -> np.ndarray:
     """The arrays of all messages in a row."""
     return np.frombuffer(b"".join(table[column].to_pylist()), dtype)

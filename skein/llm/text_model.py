@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from skein.context import ship_package
 from skein.llm.arrays import BASE, U, distinct, mix, span_hashes, text_bytes, window_hashes, word_spans
-from skein.llm.blocks import MESSAGE, SCHEMA, in_order, send, text_blocks
+from skein.llm.blocks import MESSAGE, SCHEMA, in_order, opened, send, squeezed, text_blocks
 
 LONGEST = 4                     # words in a context
 CHANCE = 8                      # times that chance may bring a context's words together
 BELIEF = 1.0                    # weight of the root in a state's distribution, in tokens
 ADDED = 0.1                     # added to every token's count at the root
 END = 0x5851F42D4C957F2D        # stands for the end of a text
+INSIDE = U((1 << 40) - 1)       # the part of a key that tells contexts and tokens of one bucket apart
 COUNTS = "bucket int, block int, keys binary, more binary, tokens long, words long"
 RESULT = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
@@ -55,8 +56,8 @@ class _Tokens:
         self.words = distinct(self.tokens)
         self.which = np.searchsorted(self.words, self.tokens)
 
-    def contexts(self, counts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions that have a context, and a key for each: 40 bits for the context, 24 for the token."""
+    def contexts(self, counts: np.ndarray, total: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions that have a context, and a key for each: 24 bits for the bucket, 28 for the context, 12 for the token."""
         share = np.log(np.maximum(counts[self.which], 1e-9) / total)
         expected, at, keys = np.full(len(share), np.log(total)), [], []
         undecided = np.ones(len(share), bool)
@@ -65,9 +66,10 @@ class _Tokens:
             undecided &= self.place >= size
             chosen = np.flatnonzero(undecided & (expected <= np.log(CHANCE)))
             undecided[chosen] = False
-            runs = window_hashes(self.tokens, size)[chosen - size] if len(chosen) else np.zeros(0, U)
+            runs = mix((window_hashes(self.tokens, size)[chosen - size] if len(chosen) else np.zeros(0, U)) + U(size))
             at.append(chosen)
-            keys.append((mix(runs + U(size)) & U(0xFFFFFFFFFF000000)) | (mix(self.tokens[chosen] * U(BASE)) >> U(40)))
+            keys.append((((runs >> U(32)) * U(buckets) >> U(32)) << U(40)) | ((runs & U(0xFFFFFFF)) << U(12))
+                        | (mix(self.tokens[chosen] * U(BASE)) >> U(52)))
         return np.concatenate(at), np.concatenate(keys)
 
 
@@ -116,7 +118,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         counts = np.frombuffer(b"".join(_in_bucket_order(table)["more"].to_pylist()), np.uint32).astype(np.int64)
         total, kinds = table["all_tokens"][0].as_py(), table["all_words"][0].as_py()
         root = (counts + ADDED) / (total + ADDED * (kinds + 1))
-        at, keys = block.contexts(counts, max(1, total))
+        at, keys = block.contexts(counts, max(1, total), count)
         order = np.argsort(keys)
         starts = _grouped(keys[order])
         return counts, root, at, order, starts, keys[order][starts]
@@ -129,29 +131,22 @@ def score_documents(docs: DataFrame) -> DataFrame:
         if not len(keys):
             return SCHEMA.empty_table()
         seen = np.add.reduceat(block.trains[at[order]].astype(np.int64), starts)
-        rarity = np.clip(-2 * np.log2(root[block.which[at[order[starts]]]]), 0, 63).astype(np.uint8)
-        out = send(table["block"][0].as_py(), count, keys, rarity << 2 | np.minimum(seen, 3).astype(np.uint8))
-        many, bucket = seen > 2, ((keys >> U(32)) * U(count) >> U(32)).astype(np.int64)
-        if many.any():                     # counts over two follow, for each bucket
-            more = [m + seen[many & (bucket == b)].astype(np.uint32).tobytes()
-                    for b, m in zip(out["bucket"].to_pylist(), out["more"].to_pylist())]
-            out = out.set_column(3, "more", pa.array(more, pa.binary()))
-        return out
+        rarity = np.clip(-2 * np.log2(root[block.which[at[order[starts]]]]), 0, 63).astype(np.int64)
+        cuts = _grouped(keys >> U(40)).tolist() + [len(keys)]
+        parts = [(keys[a:b] & INSIDE, (seen << 6 | rarity)[a:b]) for a, b in zip(cuts, cuts[1:])]
+        n = len(parts)
+        return pa.table([pa.array((keys[cuts[:-1]] >> U(40)).astype(np.int32)), pa.array([table["block"][0].as_py()] * n, pa.int32()),
+                         pa.array([squeezed(np.diff(k, prepend=U(0)), 5) for k, _ in parts], pa.binary()),
+                         pa.array([squeezed(m, 5) for _, m in parts], pa.binary())], schema=SCHEMA)
 
     def retained(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(k, U) for k in table["keys"].to_pylist()]
-        codes, counts = [], []
-        for keys, more in zip(parts, table["more"].to_pylist()):
-            code = np.frombuffer(more, np.uint8, len(keys))
-            own = (code & 3).astype(np.int64)
-            own[own == 3] = np.frombuffer(more[len(keys):], np.uint32)
-            codes.append(code >> 2)
-            counts.append(own)
-        keys, root, own = np.concatenate(parts), np.exp2(np.concatenate(codes) / -2.0), np.concatenate(counts)
+        parts = [np.cumsum(opened(k, 5), dtype=U) for k in table["keys"].to_pylist()]
+        keys, own = np.concatenate(parts), np.concatenate([opened(m, 5) for m in table["more"].to_pylist()]).astype(np.int64)
+        root, own = np.exp2((own & 63) / -2.0), own >> 6
         order = np.argsort(keys)
         pairs = _grouped(keys[order])                      # a context and a next token
         times = np.add.reduceat(own[order], pairs)
-        states = _grouped(keys[order][pairs] >> U(24))     # a context
+        states = _grouped(keys[order][pairs] >> U(12))     # a context
         size = np.diff(np.append(states, len(pairs)))
         visits = np.add.reduceat(times, states)
         likely = root[order][pairs]
@@ -166,10 +161,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
         for bucket, block, part in zip(table["bucket"].to_pylist(), table["block"].to_pylist(), parts):
             mine = of[low:low + len(part)]
             low += len(part)
-            keep = stays[mine]
-            if keep.any():
-                found = np.stack([times[mine[keep]], visits[mine[keep]]]).astype(np.uint32)
-                rows.append((-1 - bucket, block, part[keep].tobytes(), found.tobytes()))
+            keep = np.flatnonzero(stays[mine])             # places in the block's message
+            if len(keep):
+                rows.append((-1 - bucket, block, squeezed(np.diff(keep, prepend=0), 4),
+                             squeezed(times[mine[keep]] << 32 | visits[mine[keep]], 8)))
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SCHEMA)], schema=SCHEMA) if rows \
             else SCHEMA.empty_table()
 
@@ -182,11 +177,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
         best = base.copy()
         states = answers.filter(pa.array(buckets < 0))
         if states.num_rows:
-            found = np.concatenate([np.frombuffer(k, U) for k in states["keys"].to_pylist()])
-            times, visits = np.concatenate([np.frombuffer(m, np.uint32).reshape(2, -1) for m in states["more"].to_pylist()], 1)
-            hit = np.searchsorted(keys, found)             # every answer is to one of this block's keys
+            first = np.searchsorted(keys >> U(40), -1 - states["bucket"].to_numpy())      # of each bucket's keys
+            hit = np.concatenate([a + np.cumsum(opened(k, 4).astype(np.int64)) for a, k in zip(first, states["keys"].to_pylist())])
+            found = np.concatenate([opened(m, 8) for m in states["more"].to_pylist()]).astype(np.int64)
+            times, visits = found >> 32, found & 0xFFFFFFFF
             state = np.full(len(keys), -1)
-            state[hit] = np.arange(len(found))
+            state[hit] = np.arange(len(hit))
             state = np.repeat(state, np.diff(np.append(starts, len(order))))
             at, state = at[order][state >= 0], state[state >= 0]
             best[at] = np.log10((times[state] + BELIEF * root[block.which[at]]) / (visits[state] + BELIEF))
