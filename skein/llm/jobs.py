@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skein.context import work_dir
 from skein.llm.byte_tokens import encode_documents
+from skein.llm.fingerprints import compare_edits, fit_lexicon
+from skein.llm.licences import recognise_licences
 from skein.llm.packing import pack_documents
 from skein.llm.quality_rules import fit_quality_model, rate_quality
 from skein.llm.substring_dedup import remove_repeated_passages
@@ -62,3 +64,14 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules, learnt from ``labels``, for every document."""
     docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
     return rate_quality(docs, fit_quality_model(docs, labels))
+
+
+def term_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document, next to those of a half-replaced copy and of the next document."""
+    docs = _documents(spark, tables_dir)
+    return compare_edits(docs, fit_lexicon(docs))
+
+
+def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or contains."""
+    return recognise_licences(_documents(spark, tables_dir))
