@@ -133,7 +133,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         seen = np.add.reduceat(block.trains[at[order]].astype(np.int64), starts)
         rarity = np.clip(-2 * np.log2(root[block.which[at[order[starts]]]]), 0, 63).astype(np.int64)
         cuts = _grouped(keys >> U(40)).tolist() + [len(keys)]
-        parts = [(keys[a:b] & INSIDE, (seen << 6 | rarity)[a:b]) for a, b in zip(cuts, cuts[1:])]
+        inside, more = keys & INSIDE, seen << 6 | rarity
+        parts = [(inside[a:b], more[a:b]) for a, b in zip(cuts, cuts[1:])]
         n = len(parts)
         return pa.table([pa.array((keys[cuts[:-1]] >> U(40)).astype(np.int32)), pa.array([table["block"][0].as_py()] * n, pa.int32()),
                          pa.array([squeezed(np.diff(k, prepend=U(0)), 5) for k, _ in parts], pa.binary()),
