@@ -20,13 +20,17 @@ MESSAGE = "bucket int, block int, keys binary, more binary"
 SCHEMA = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("more", pa.binary())])
 
 
-def text_blocks(docs: DataFrame, block_bytes: int = 2 << 20) -> tuple[DataFrame, int]:
-    """``docs`` as (block, doc_id, text), null texts empty, and the number of blocks."""
+def text_blocks(docs: DataFrame, block_bytes: int = 2 << 20, others: bool = False) -> tuple[DataFrame, int]:
+    """``docs`` as (block, doc_id, text), null texts empty, and the number of blocks.
+
+    With ``others``, a struct ``row`` takes the whole row along, but for its text.
+    """
+    row = [F.struct(*[F.col(c) if c != "text" else F.lit(None).cast("string").alias(c) for c in docs.columns]).alias("row")] if others else []
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, math.ceil(size / block_bytes))
     return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block"),
                        F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce("text", F.lit("")).alias("text")), count
+                       F.coalesce("text", F.lit("")).alias("text"), *row), count
 
 
 def in_order(table: pa.Table) -> pa.Table:

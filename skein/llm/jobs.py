@@ -10,6 +10,7 @@ from skein.context import work_dir
 from skein.llm.byte_tokens import encode_documents
 from skein.llm.fingerprints import compare_edits, fit_lexicon
 from skein.llm.licences import recognise_licences
+from skein.llm.near_dedup import near_duplicates
 from skein.llm.packing import pack_documents
 from skein.llm.quality_rules import fit_quality_model, rate_quality
 from skein.llm.substring_dedup import remove_repeated_passages
@@ -75,3 +76,8 @@ def term_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that every document names or contains."""
     return recognise_licences(_documents(spark, tables_dir))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_duplicates(_documents(spark, tables_dir))

@@ -15,6 +15,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skein.context import ship_package
 from skein.llm.arrays import (
@@ -52,7 +53,7 @@ class _Words:
         return at, hashes[at]
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 20, texts: bool = True) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, width: int = 20, texts: bool = True, others: bool = False) -> DataFrame:
     """Drop every word covered by a ``width``-word passage that also starts earlier.
 
     Earlier means in a document with a smaller id, or before it in the same document;
@@ -60,7 +61,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, texts: bool = Tru
     ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept words joined by single spaces)
     and ``kept_text``.  A text that loses nothing keeps its white space in ``kept_text``;
     from others whole runs of words are cut, and what stands between runs is kept.
-    ``texts=False`` leaves ``kept_text`` null and saves moving it.
+    ``texts=False`` leaves ``kept_text`` null and saves moving it; ``others=True`` adds the struct
+    ``row`` with all columns of the input row but its text.
 
     Null and empty texts have no words; other columns are ignored.  Rows that repeat an id
     count as documents one after the other, in order of their text; a null id counts as the
@@ -69,7 +71,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, texts: bool = Tru
     if width < PERIOD + 1:
         raise ValueError(f"passages need at least {PERIOD + 1} words")
     ship_package(docs.sparkSession)
-    blocks, count = text_blocks(docs)
+    blocks, count = text_blocks(docs, others=others)
+    result = RESULT + (f", row {blocks.schema['row'].dataType.simpleString()}" if others else "")
 
     def anchors(table: pa.Table) -> pa.Table:
         return send(table["block"][0].as_py(), count, distinct(_Words(in_order(table), width).anchors()[1]))
@@ -106,10 +109,6 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, texts: bool = Tru
                         for block, a, b in zip(table["block"].to_pylist(), cuts, cuts[1:]) if later[a:b].any()])
 
     def cut(table: pa.Table, earlier: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return pa.table({"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()),
-                             "n_removed": pa.array([], pa.int64()), "kept_sha256": pa.array([], pa.string()),
-                             "kept_text": pa.array([], pa.string())})
         table = in_order(table)
         words = _Words(table, width)
         at, keys = words.passages()
@@ -137,9 +136,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, texts: bool = Tru
                                 for s, e in zip(turns[::2], turns[1::2]))
             digests.append(hashlib.sha256(b" ".join(text.split())).hexdigest())
             kept.append(text if texts else None)
-        return pa.table({"doc_id": table["doc_id"], "n_words": pa.array(np.diff(words.first), pa.int64()),
-                         "n_removed": pa.array(n_removed, pa.int64()), "kept_sha256": pa.array(digests, pa.string()),
-                         "kept_text": pa.array(kept, pa.binary()).cast(pa.string())})
+        out = {"doc_id": table["doc_id"], "n_words": pa.array(np.diff(words.first), pa.int64()),
+               "n_removed": pa.array(n_removed, pa.int64()), "kept_sha256": pa.array(digests, pa.string()),
+               "kept_text": pa.array(kept, pa.binary()).cast(pa.string())}
+        return pa.table(out | ({"row": table["row"]} if others else {}))
 
     def document_ids(table: pa.Table) -> np.ndarray:
         return table["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -148,4 +148,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, texts: bool = Tru
     shared = by_block.applyInArrow(anchors, MESSAGE).groupBy("bucket").applyInArrow(shared_keys, MESSAGE)
     passages = by_block.cogroup(shared.groupBy("block")).applyInArrow(candidates, MESSAGE)
     earlier = passages.groupBy("bucket").applyInArrow(seen_earlier, MESSAGE)
-    return by_block.cogroup(earlier.groupBy("block")).applyInArrow(cut, RESULT)
+    return by_block.cogroup(earlier.groupBy("block")).applyInArrow(cut, result)
+
+
+def drop_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
+    """``docs`` with all its columns, where every ``width``-word passage stays only in its first place.
+
+    See ``remove_repeated_passages``; null texts become empty.
+    """
+    found = remove_repeated_passages(docs, width, others=True)
+    return found.select(*[F.col("kept_text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
