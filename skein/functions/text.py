@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 PLATE_ALPHABET = "0123456789ABCEHKMOPTXY"
 # Plate letters: upper-case Latin letters that also exist in Cyrillic plates.
 PLATE_LETTERS = "ABEKMHOPCTYX"
-PLATE_FORMAT = f"^[{PLATE_LETTERS}][0-9]{{3}}[{PLATE_LETTERS}]{{2}}[0-9]{{2,3}}$"
+PLATE_FORMAT = f"^[{PLATE_LETTERS}][0-9]{{3}}[{PLATE_LETTERS}]{{2}}[0-9]{{2,3}}\\z"
 
 
 def characters(text: Column) -> Column:

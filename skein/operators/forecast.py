@@ -26,7 +26,7 @@ PERIOD_PATTERN = r"^([0-9]{1,2})/([0-9]{4})$"
 
 def month_index(period: Column, base_year: int = 1993) -> Column:
     """Null unless the trimmed text reads M/YYYY or MM/YYYY with month 1-12."""
-    p = F.trim(period)
+    p = F.regexp_replace(period, r"^\s+|\s+$", "")
     month = F.regexp_extract(p, PERIOD_PATTERN, 1)
     year = F.regexp_extract(p, PERIOD_PATTERN, 2)
     ok = p.rlike(PERIOD_PATTERN)

@@ -63,12 +63,17 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
 
 
 def ordered_split(df: DataFrame, order: Sequence[Column | str], fraction: float = 0.8,
-                  label: str = "split") -> DataFrame:
-    """Label rows 'train' or 'val' by 1-based position i in ``order``: train when i < floor(fraction*N)."""
+                  label: str = "split", position: str | None = None) -> DataFrame:
+    """Label rows 'train' or 'val' by 1-based position i in ``order``: train when i < floor(fraction*N).
+
+    ``position`` names a column that gets i.
+    """
     import math
     n = df.count()
     cut = math.floor(fraction * n)
     ranked = running_totals(df, [], order)
+    if position:
+        ranked = ranked.withColumn(position, F.col("_pos") + 1)
     return ranked.withColumn(label, F.when(F.col("_pos") + 1 < cut, "train").otherwise("val")).drop("_pos")
 
 

@@ -25,13 +25,16 @@ bootstrap.
 
 from __future__ import annotations
 
+import hashlib
 import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.context import list_dir, materialize, ship_package, spread
+from skein.functions.draws import uniform
 
 
 def _eq(left: str, right: str, cols: Sequence[str], next_cols: Sequence[str]) -> Column:
@@ -160,18 +163,18 @@ def fit_sweeps(transitions: DataFrame, group: Sequence[str], state: Sequence[str
     sweeps per Spark job, each group inside one task.  Larger groups run
     every sweep as distributed joins and aggregates.  Progress is written
     under ``state_dir`` after every chunk (or sweep), and rerunning with the
-    same folder resumes after the last completed one.
+    same folder resumes after the last completed one, as long as the reduced
+    transitions and the parameters are the same; otherwise it starts afresh.
     """
     spark: SparkSession = transitions.sparkSession
     ship_package(spark)
     group = list(group)
-    if _complete(spark, f"{state_dir}/edges") and _complete(spark, f"{state_dir}/pairs"):
-        edges = spark.read.parquet(f"{state_dir}/edges")
-        pairs = spark.read.parquet(f"{state_dir}/pairs")
-    else:
-        pairs, edges = reduce_transitions(transitions, group, state, next_state, action)
-        pairs = materialize(pairs.withColumn("q", F.lit(0.0)), f"{state_dir}/pairs")
-        edges = materialize(edges, f"{state_dir}/edges")
+    pairs, edges = reduce_transitions(transitions, group, state, next_state, action)
+    inputs = f"{state_dir}/input-{uuid.uuid4().hex}"
+    pairs = materialize(pairs.withColumn("q", F.lit(0.0)), f"{inputs}/pairs")
+    edges = materialize(edges, f"{inputs}/edges")
+    seen = [tuple(t.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*t.columns) % (1 << 40))).first()) for t in (pairs, edges)]
+    state_dir = f"{state_dir}/{hashlib.sha256(repr((seen, alpha, gamma)).encode()).hexdigest()[:16]}"
 
     if group:
         sizes = (pairs.groupBy(*group).count().unionByName(edges.groupBy(*group).count())
@@ -245,12 +248,28 @@ def td_targets(tr: DataFrame, q: DataFrame, group: Sequence[str], state: Sequenc
             .drop("_v", "_q"))
 
 
+TIE = 1e-9      # values this close to a state's largest tie with it: sums in another order differ by less
+
+
 def greedy(candidates: DataFrame, q: DataFrame, group: Sequence[str], state: Sequence[str],
            action: str = "action") -> DataFrame:
     """Best action per state among ``candidates`` (group, state, action); missing q is 0;
-    the lowest action wins ties."""
+    values within ``TIE`` of the largest tie, and the lowest action wins."""
     keys = [*group, *state]
     scored = candidates.join(q.select(*keys, action, "q"), [*keys, action], "left") \
         .withColumn("q", F.coalesce(F.col("q"), F.lit(0.0)))
-    w = Window.partitionBy(*keys).orderBy(F.col("q").desc(), F.col(action))
-    return scored.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    scored = scored.withColumn("_best", F.max("q").over(Window.partitionBy(*keys)))
+    w = Window.partitionBy(*keys).orderBy(F.col("q") < F.col("_best") - TIE, F.col(action))
+    return scored.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_best")
+
+
+def explore(chosen: DataFrame, legal: Column, keys: Sequence[str], epsilon: float, seed: int = 0,
+            action: str = "action") -> DataFrame:
+    """Replace the action by a random one of ``legal`` with probability ``epsilon``, and wherever it is null.
+
+    ``explored`` tells which rows were.  Draws depend on ``keys`` and ``seed`` only.
+    """
+    key = F.xxhash64(*keys)
+    explored = F.col(action).isNull() | (uniform(key, seed) < epsilon)
+    pick = F.get(legal, F.floor(uniform(key, seed, 1) * F.size(legal)).cast("int"))
+    return chosen.withColumn("explored", explored).withColumn(action, F.when(F.col("explored"), pick).otherwise(F.col(action)))

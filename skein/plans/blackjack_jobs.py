@@ -28,7 +28,7 @@ Q_GAMMA = 1.0
 Q_SWEEPS = 50
 SWEEP_ALPHAS = (1e-6, 1e-5, 1e-4, 1e-3, 0.01, 0.1, 1.0)
 SWEEP_GAMMAS = (0.1, 0.3, 0.5, 0.7, 0.9, 1.0)
-SWEEP_SPLIT_TS = "2026-06-01 00:00:00"
+SWEEP_SPLIT_TS = "2026-06-01T00:00:00Z"
 
 
 def _domain():
@@ -102,6 +102,19 @@ def card_count(spark: SparkSession, root: str) -> DataFrame:
     return E.running_card_count(steps(spark, root))
 
 
+def return_by_count(spark: SparkSession, root: str) -> DataFrame:
+    """Mean return of complete hands by the running count on their table just before they were dealt."""
+    s = steps(spark, root)
+    # a card without weight stands in where a step shows none, so that every hand has a first card
+    shown = s.withColumn("cards", F.when(F.size("cards") > 0, F.col("cards")).otherwise(F.array(F.lit(8))))
+    counts = E.running_card_count(shown).where("pos = 0").select(
+        "step_id", (F.col("running_count") - E.card_weight(F.col("card"))).alias("count_before"))
+    hands = E.hand_summary(s).where("complete").select("episode_id", "hand_return")
+    first = s.where("step = 0").select("episode_id", "step_id")
+    return (first.join(hands, "episode_id").join(counts, "step_id").groupBy("count_before")
+            .agg(F.count(F.lit(1)).alias("hands"), F.avg("hand_return").alias("mean_return")))
+
+
 def transitions(spark: SparkSession, root: str) -> DataFrame:
     s = steps(spark, root)
     return E.hand_transitions(E.complete_hand_steps(s, E.hand_summary(s)))

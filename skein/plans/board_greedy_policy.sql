@@ -50,6 +50,7 @@ cands AS (SELECT learner_id, board, unnest(list_filter(range(0, length(board)),
           FROM boards),
 scored AS (
   SELECT c.learner_id, c.board, c.action, coalesce(q.q, 0.0) AS q,
-         row_number() OVER (PARTITION BY c.learner_id, c.board ORDER BY coalesce(q.q, 0.0) DESC, c.action) AS r
+         max(coalesce(q.q, 0.0)) OVER (PARTITION BY c.learner_id, c.board) AS best
   FROM cands c LEFT JOIN qt q ON q.learner_id = c.learner_id AND q.board = c.board AND q.action = c.action)
-SELECT learner_id, board, action::INT AS action, q FROM scored WHERE r = 1
+SELECT learner_id, board, action::INT AS action, q FROM scored WHERE q >= best - 1e-9
+QUALIFY row_number() OVER (PARTITION BY learner_id, board ORDER BY scored.action) = 1

@@ -270,7 +270,7 @@ def landmark_val_loss(spark: SparkSession, root: str) -> DataFrame:
 def best_checkpoint(spark: SparkSession, root: str) -> DataFrame:
     """Per run, the epoch with the lowest validation mse (earliest on ties)."""
     loss = landmark_val_loss(spark, root)
-    return (loss.groupBy("run_name").agg(F.min_by(F.struct("epoch", "mse"), F.struct("mse", "epoch")).alias("b"))
+    return (loss.groupBy("run_name").agg(F.min_by(F.struct("epoch", "mse"), F.struct(F.isnull("mse"), "mse", "epoch")).alias("b"))
             .select("run_name", "b.epoch", "b.mse"))
 
 
@@ -312,7 +312,8 @@ def landmark_gather(points: DataFrame, wanted: DataFrame) -> DataFrame:
 def regression_loss(df: DataFrame, pred: str, target: str, by: list[str]) -> DataFrame:
     """Per group: exact mean squared and absolute error over scalars or coordinate arrays.
 
-    Array columns are compared element by element; NaN predictions are left out.
+    Array columns are compared element by element; NaN predictions are left out,
+    and a group without any other has null losses.
     """
     diffs = F.filter(F.zip_with(F.col(pred), F.col(target), lambda a, b: F.struct(
         a.cast("double").alias("p"), (a.cast("double") - b.cast("double")).alias("d"))), lambda s: ~F.isnan(s["p"]))
@@ -322,7 +323,7 @@ def regression_loss(df: DataFrame, pred: str, target: str, by: list[str]) -> Dat
     return (per_row.groupBy(*by)
             .agg(F.count(F.lit(1)).cast("long").alias("rows"), F.sum("sq").alias("sq"),
                  F.sum("ab").alias("ab"), F.sum("cnt").alias("cnt"))
-            .select(*by, "rows", (F.col("sq") / F.col("cnt")).alias("mse"), (F.col("ab") / F.col("cnt")).alias("mae")))
+            .select(*by, "rows", F.try_divide("sq", "cnt").alias("mse"), F.try_divide("ab", "cnt").alias("mae")))
 
 
 def landmark_submission(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -109,10 +109,10 @@ def detection_targets(spark: SparkSession, root: str) -> DataFrame:
     generated row per image row it covers.
     """
     p = plates(spark, root).withColumn("b", G.bounds(F.col("box")))
-    rows = p.select("file", "plate_idx", "box", "b",
+    seen = p.where(F.col("b.y_max") > F.greatest(F.col("b.y_min"), F.lit(0)))      # else a sequence would count down
+    rows = seen.select("file", "plate_idx", "box", "b",
                     F.explode(F.sequence(F.greatest(F.col("b.y_min"), F.lit(0)),
                                          F.col("b.y_max") - 1)).alias("y"))
-    rows = rows.where(F.col("y") < F.col("b.y_max"))
     runs = rows.withColumn("runs", G.row_runs(F.col("box"), F.col("y")))
     return runs.where(F.size("runs") > 0).select(
         "file", "plate_idx", F.col("y").cast("int"), "runs",
@@ -136,12 +136,9 @@ def detection_rows(det: DataFrame) -> DataFrame:
 def label_name_lookup(dets: DataFrame, names: DataFrame, label_col: str = "label") -> DataFrame:
     """Attach ``label_name`` from a class-name table ``(label, label_name)``.
 
-    The class list is a handful of rows, so it is broadcast; its size is
-    checked first and a shuffle join is used beyond the limit.
+    Spark broadcasts the class list when it is as small as such lists are.
     """
-    small = names.limit(10_001).count() <= 10_000
-    right = F.broadcast(names) if small else names
-    return dets.join(right, dets[label_col] == right["label"], "left").drop(right["label"])
+    return dets.join(names, dets[label_col] == names["label"], "left").drop(names["label"])
 
 
 def score_filter(rows: DataFrame, threshold: float = PASS_SCORE) -> DataFrame:

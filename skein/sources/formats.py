@@ -7,7 +7,7 @@ always with explicit schemas so nothing is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,8 +40,14 @@ def landmark_tsv_scan(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` increases with the position in each file (and across files in
     listing order) without gathering the file into one task.
     """
-    return (spark.read.text(path)
-            .select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")))
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_at"), F.col("value").alias("line"))
+    # one row per block of a file, numbered in listing order; positions ascend inside a block
+    blocks = lines.select("_file", "_start").distinct().withColumn(
+        "_block", F.row_number().over(Window.orderBy("_file", "_start")).cast("long"))
+    return lines.join(blocks, ["_file", "_start"]).select(
+        (F.col("_block") * (1 << 33) + F.col("_at")).alias("line_no"), "line")
 
 
 def point_index_scan(spark: SparkSession, path: str) -> DataFrame:
