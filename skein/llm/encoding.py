@@ -10,15 +10,25 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from skein.llm.arrays import text_bytes
 
 REMEMBERED = 400_000            # pieces kept by a Python worker; rarer ones are encoded again
 
 
+class _Known:
+    """Pieces that a Python worker encoded before, how many ids each has, and those ids."""
+
+    def __init__(self):
+        self.pieces = pa.array([], pa.large_binary())
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(path: str, content: bytes):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -26,7 +36,7 @@ def _tokenizer(path: str, content: bytes):
 
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True      # their strings in a text are ordinary text
-    return tokenizer, {}
+    return tokenizer, _Known()
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -56,15 +66,19 @@ def encode(path: str, content: bytes, texts) -> tuple[np.ndarray, np.ndarray]:
     borders = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
     pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, borders, pa.py_buffer(np.ascontiguousarray(data))])
     pieces = pieces.dictionary_encode()
-    which, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_pylist()
-    new = [p for p in distinct if p not in known]
-    fresh = {p: np.array(e.ids, np.uint32).tobytes() for p, e in
-             zip(new, tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False))}
-    ids = [fresh.get(p) or known.get(p, b"") for p in distinct]
-    if len(known) + len(fresh) <= REMEMBERED:
-        known.update(fresh)
-    sizes = np.array([len(i) for i in ids]) // 4
-    table, first = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
+    slot = pc.fill_null(pc.index_in(pieces.dictionary, value_set=known.pieces), -1).to_numpy(zero_copy_only=False).copy()
+    new = np.flatnonzero(slot < 0)
+    slot[new] = len(known.pieces) + np.arange(len(new))
+    fresh = pieces.dictionary.take(pa.array(new))
+    found = [e.ids for e in tokenizer.encode_batch_fast(fresh.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
+    sizes = np.concatenate([known.sizes, np.fromiter(map(len, found), np.int64, len(found))])
+    table = np.concatenate([known.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+    first = np.cumsum(sizes) - sizes
+    if len(new) and (room := REMEMBERED - len(known.pieces)) > 0:
+        known.pieces = pa.concat_arrays([known.pieces, fresh[:room]])
+        known.sizes = sizes[:len(known.pieces)]
+        known.ids = table[:known.sizes.sum()]
+    which = slot[pieces.indices.to_numpy()]
     count = sizes[which]
     ends = np.cumsum(count)
     out = table[np.arange(ends[-1]) + np.repeat(first[which] - ends + count, count)]
