@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 from skein.llm.arrays import text_bytes
 
-REMEMBERED = 400_000            # pieces kept by a Python worker; rarer ones are encoded again
+REMEMBERED = 1_000_000          # pieces kept by a Python worker; rarer ones are encoded again
 
 
 class _Known:

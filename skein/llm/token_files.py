@@ -94,7 +94,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> Non
 
     ``end_id`` closes each document; null and empty texts hold only that.  A null id comes
     first; rows that repeat an id follow each other in order of their text.  A segment row
-    holds the documents of about four megabytes of text and the codes of their ids.
+    holds the documents of about eight megabytes of text and the codes of their ids.
     """
     ship_package(docs.sparkSession)
     content = docs.sparkSession.sparkContext.broadcast(load_file(docs.sparkSession, tokenizer))
@@ -102,7 +102,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> Non
     def segments(batches):
         part, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for texts in slices(batch):
+            for texts in slices(batch, limit=8 << 20):
                 ids, offsets = encode(tokenizer, content.value, texts.column("text"))
                 ids = np.insert(ids, offsets[1:], end_id)
                 yield pa.RecordBatch.from_arrays(
