@@ -24,6 +24,7 @@ from skein.llm.blocks import MESSAGE, answers, in_order, received, send, text_bl
 
 GRAM = 32                   # bytes that an anchor's hash covers
 END = b"\xff"               # ends a stretch; never occurs in UTF-8
+SHARDS = 4                  # of a bucket; about a megabyte of stretches each, which sorts in cache
 CODES = (mix(np.arange(1, 257, dtype=U) * U(BASE)) >> U(32)).astype(np.uint32)
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
@@ -127,7 +128,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
 
 
 def _bundle(items: dict[bytes, list[int]]) -> tuple[bytes, bytes]:
-    """Texts with all their places: the joined texts; their number, sizes, place counts and places."""
+    """Texts with their shard and all their places: the joined texts; their number, sizes, place counts and places."""
     head = [len(items), *map(len, items), *map(len, items.values())]
     return b"".join(items), np.array(head + [p for at in items.values() for p in at], np.uint32).tobytes()
 
@@ -158,7 +159,6 @@ def remove_repeated_strings(docs: DataFrame, width: int = 200, crowd: int = 4096
         raise ValueError(f"width must be at least {2 * GRAM}")
     ship_package(docs.sparkSession)
     blocks, count = text_blocks(docs)
-    shards = 4 * count           # about a megabyte of stretches each, which sorts in cache
 
     def anchors(table: pa.Table) -> pa.Table:
         keys, starts, sizes = _stretches(*text_bytes(in_order(table)["text"]), width)
@@ -184,11 +184,11 @@ def remove_repeated_strings(docs: DataFrame, width: int = 200, crowd: int = 4096
         data, _ = text_bytes(in_order(table)["text"])
         raw, block = data.tobytes(), table["block"][0].as_py()
         keys, more = received(runs), received(runs, np.uint32, "more").reshape(-1, 3).astype(np.int64)
-        shard = ((keys >> U(32)) * U(shards) >> U(32)).tolist()
+        shard = ((keys >> U(32)) * U(SHARDS * count) >> U(32)).tolist()
         bundles: dict[int, dict[bytes, list[int]]] = {}
         for to, (start, size, crowded) in zip(shard, more.tolist()):
             if not crowded:
-                bundles.setdefault(to, {}).setdefault(raw[start:start + size + width - 1], []).append(start)
+                bundles.setdefault(to // SHARDS, {}).setdefault(raw[start:start + size + width - 1], [to % SHARDS]).append(start)
         rows = [(to, block, *_bundle(items)) for to, items in bundles.items()]
         out = pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
                        schema=answers([]).schema) if rows else answers([])
@@ -198,26 +198,27 @@ def remove_repeated_strings(docs: DataFrame, width: int = 200, crowd: int = 4096
         at = np.concatenate([np.arange(s, s + n) for s, n, _ in hot.tolist()])
         windows = window_hashes(mix(data.astype(U) + U(1)), width)[at]
         by = np.argsort(windows)
-        return pa.concat_tables([out, send(-1 - block, shards, windows[by], at[by].astype(np.uint32))])
+        return pa.concat_tables([out, send(-1 - block, count, windows[by], at[by].astype(np.uint32))])
 
     def sort_suffixes(table: pa.Table) -> pa.Table:
-        places: dict[bytes, list[tuple[int, np.ndarray]]] = {}
+        shards: dict[int, dict[bytes, list[tuple[int, np.ndarray]]]] = {}
         singles = []
         for block, texts, more in zip(*(table[c].to_pylist() for c in ("block", "keys", "more"))):
             if block < 0:
                 singles.append((-1 - block, np.frombuffer(texts, U), np.frombuffer(more, np.uint32)))
                 continue
             for text, at in _opened(texts, more):
-                places.setdefault(text, []).append((block, at))
+                shards.setdefault(int(at[0]), {}).setdefault(text, []).append((block, at[1:]))
         found: dict[int, list[np.ndarray]] = {}
-        # two copies stand for any number of them
-        copies = [min(2, sum(len(at) for _, at in where)) for where in places.values()]
-        hits = repeated_starts([t for t, n in zip(places, copies) for _ in range(n)], width) if places else []
-        for hit, where in zip((hits[i] for i in np.cumsum([0, *copies])[:-1]), places.values()):
-            if hit.any():
-                turns = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]]))).reshape(-1, 2) + [0, width - 1]
-                for block, at in where:
-                    found.setdefault(block, []).append((at[:, None, None] + turns[None]).reshape(-1, 2))
+        for places in shards.values():
+            # two copies stand for any number of them
+            copies = [min(2, sum(len(at) for _, at in where)) for where in places.values()]
+            hits = repeated_starts([t for t, n in zip(places, copies) for _ in range(n)], width)
+            for hit, where in zip((hits[i] for i in np.cumsum([0, *copies])[:-1]), places.values()):
+                if hit.any():
+                    turns = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]]))).reshape(-1, 2) + [0, width - 1]
+                    for block, at in where:
+                        found.setdefault(block, []).append((at[:, None, None] + turns[None]).reshape(-1, 2))
         if singles:
             again = repeated_values(np.sort(np.concatenate([k for _, k, _ in singles])))
             for block, keys, at in singles:
