@@ -3,9 +3,10 @@
 Positions of a document are taken modulo 13, and only those in the perfect difference
 set {0, 1, 3, 9} get an anchor, a hash of the next eight words.  Any two starts i and j
 have a shift k < 13 that puts both i + k and j + k on cover positions, so two equal
-passages of 20 words share an aligned anchor inside them.  Passages in which every
-anchor occurs elsewhere are extended to their full length and compared by a 64-bit hash
-of all their words; everything else is known to be unique without a comparison.
+passages of 20 words share an aligned anchor inside them, and often only that one.
+Passages with an anchor that occurs elsewhere are extended to their full length and
+compared by a 64-bit hash of all their words; everything else is known to be unique
+without a comparison.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, texts: bool = Tru
         alone[at + 1] = ~(contains(np.sort(received(shared)), keys) | contains(repeated_values(np.sort(keys)), keys))
         alone = np.cumsum(alone)
         at, keys = words.passages()
-        likely = alone[at + PERIOD] == alone[at]         # no anchor of the passage is unique
+        likely = alone[at + PERIOD] - alone[at] < len(COVER)      # an anchor of the passage occurs elsewhere
         at, keys = at[likely], keys[likely]
         order = np.argsort(keys, kind="stable")          # the first of equal passages leads
         at, keys = at[order], keys[order]
