@@ -1,11 +1,13 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The root of the tree predicts a token from its share in the training texts, smoothed so that
-unseen ones get some.  Below it, a token's state is the shortest run of preceding words that
-chance alone would bring together only a few times (one rare word, or up to four common
-ones).  A state is retained when its next-token counts diverge from the root's prediction
-by more than it costs to describe them; its distribution is smoothed towards the root.
-Every token is scored in its longest retained state.
+unseen ones get some.  Below it, the last one to four words before a token are its states.  A
+state is retained when the count of at least one next token diverges from the root's prediction
+by more than it costs to name that token.  Every token is scored in its longest retained state,
+whose distribution is smoothed towards that of the next shorter one, and so on to the root.
+
+Words with very many occurrences are always retained; their next tokens are counted in
+different buckets, so that no bucket gets all that follows a word like "the".
 
 Counts are merged in buckets of the hash space, and every block of documents is answered
 with just the numbers that its own tokens need, so no task ever holds the whole tree.
@@ -25,11 +27,12 @@ from skein.llm.arrays import BASE, U, distinct, mix, span_hashes, text_bytes, wi
 from skein.llm.blocks import MESSAGE, SCHEMA, in_order, opened, send, squeezed, text_blocks
 
 LONGEST = 4                     # words in a context
-CHANCE = 8                      # times that chance may bring a context's words together
-BELIEF = 1.0                    # weight of the root in a state's distribution, in tokens
+FREQUENT = 100_000              # occurrences of a word whose next tokens are spread over the buckets
+VARIETY = 0.85                  # a frequent word has about count**VARIETY different next tokens
+DISCOUNT = 0.75                 # taken from the count of every next token of a state, for the next shorter one
 ADDED = 0.1                     # added to every token's count at the root
 END = 0x5851F42D4C957F2D        # stands for the end of a text
-INSIDE = U((1 << 40) - 1)       # the part of a key that tells contexts and tokens of one bucket apart
+TOKEN_BITS = 20                 # of a key: they tell the next tokens of a context apart
 COUNTS = "bucket int, block int, keys binary, more binary, tokens long, words long"
 RESULT = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
@@ -56,21 +59,28 @@ class _Tokens:
         self.words = distinct(self.tokens)
         self.which = np.searchsorted(self.words, self.tokens)
 
-    def contexts(self, counts: np.ndarray, total: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions that have a context, and a key for each: 24 bits for the bucket, 28 for the context, 12 for the token."""
-        share = np.log(np.maximum(counts[self.which], 1e-9) / total)
-        expected, at, keys = np.full(len(share), np.log(total)), [], []
-        undecided = np.ones(len(share), bool)
+    def contexts(self, counts: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each length of context: positions that have one, a key of context and token, and whether it is a frequent word."""
+        following, at, keys, frequent = mix(self.tokens * U(BASE)), [], [], []
         for size in range(1, LONGEST + 1):
-            expected[size:] += share[:-size]
-            undecided &= self.place >= size
-            chosen = np.flatnonzero(undecided & (expected <= np.log(CHANCE)))
-            undecided[chosen] = False
+            chosen = np.flatnonzero(self.place >= size)
             runs = mix((window_hashes(self.tokens, size)[chosen - size] if len(chosen) else np.zeros(0, U)) + U(size))
+            often = (counts[self.which[chosen - 1]] > FREQUENT) & (size == 1)
+            runs = np.where(often, mix(runs + following[chosen]), runs)
             at.append(chosen)
-            keys.append((((runs >> U(32)) * U(buckets) >> U(32)) << U(40)) | ((runs & U(0xFFFFFFF)) << U(12))
-                        | (mix(self.tokens[chosen] * U(BASE)) >> U(52)))
-        return np.concatenate(at), np.concatenate(keys)
+            keys.append(runs >> U(64 - _context_bits(buckets)) << U(TOKEN_BITS) | following[chosen] >> U(64 - TOKEN_BITS))
+            frequent.append(often)
+        return np.concatenate(at), np.concatenate(keys), np.concatenate(frequent)
+
+
+def _context_bits(buckets: int) -> int:
+    """Bits of a key that name the context: 28 besides those that choose the bucket, as far as there is room."""
+    return min(64 - TOKEN_BITS, 28 + buckets.bit_length())
+
+
+def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each key; it grows with the key."""
+    return ((keys >> U(TOKEN_BITS)) * U(buckets) >> U(_context_bits(buckets))).astype(np.int64)
 
 
 def _grouped(values: np.ndarray) -> np.ndarray:
@@ -118,53 +128,54 @@ def score_documents(docs: DataFrame) -> DataFrame:
         counts = np.frombuffer(b"".join(_in_bucket_order(table)["more"].to_pylist()), np.uint32).astype(np.int64)
         total, kinds = table["all_tokens"][0].as_py(), table["all_words"][0].as_py()
         root = (counts + ADDED) / (total + ADDED * (kinds + 1))
-        at, keys = block.contexts(counts, max(1, total), count)
+        at, keys, frequent = block.contexts(counts, count)
         order = np.argsort(keys)
         starts = _grouped(keys[order])
-        return counts, root, at, order, starts, keys[order][starts]
+        return counts, root, at, frequent, order, starts, keys[order][starts]
 
     def contexts(table: pa.Table, counted: pa.Table) -> pa.Table:
         if not table.num_rows:
             return SCHEMA.empty_table()
         block = _Tokens(in_order(table))
-        _, root, at, order, starts, keys = asked(block, counted)
+        _, root, at, frequent, order, starts, keys = asked(block, counted)
         if not len(keys):
             return SCHEMA.empty_table()
         seen = np.add.reduceat(block.trains[at[order]].astype(np.int64), starts)
         rarity = np.clip(-2 * np.log2(root[block.which[at[order[starts]]]]), 0, 63).astype(np.int64)
-        cuts = _grouped(keys >> U(40)).tolist() + [len(keys)]
-        inside, more = keys & INSIDE, seen << 6 | rarity
-        parts = [(inside[a:b], more[a:b]) for a, b in zip(cuts, cuts[1:])]
+        bucket, more = _buckets(keys, count), seen << 7 | frequent[order[starts]] << 6 | rarity
+        cuts = _grouped(bucket).tolist() + [len(keys)]
+        parts = [(keys[a:b], more[a:b]) for a, b in zip(cuts, cuts[1:])]
         n = len(parts)
-        return pa.table([pa.array((keys[cuts[:-1]] >> U(40)).astype(np.int32)), pa.array([table["block"][0].as_py()] * n, pa.int32()),
-                         pa.array([squeezed(np.diff(k, prepend=U(0)), 5) for k, _ in parts], pa.binary()),
+        return pa.table([pa.array(bucket[cuts[:-1]], pa.int32()), pa.array([table["block"][0].as_py()] * n, pa.int32()),
+                         pa.array([squeezed(np.diff(k, prepend=U(0)), 8) for k, _ in parts], pa.binary()),
                          pa.array([squeezed(m, 5) for _, m in parts], pa.binary())], schema=SCHEMA)
 
     def retained(table: pa.Table) -> pa.Table:
-        parts = [np.cumsum(opened(k, 5), dtype=U) for k in table["keys"].to_pylist()]
+        parts = [np.cumsum(opened(k, 8), dtype=U) for k in table["keys"].to_pylist()]
         keys, own = np.concatenate(parts), np.concatenate([opened(m, 5) for m in table["more"].to_pylist()]).astype(np.int64)
-        root, own = np.exp2((own & 63) / -2.0), own >> 6
+        root, frequent, own = np.exp2((own & 63) / -2.0), own >> 6 & 1, own >> 7
         order = np.argsort(keys)
         pairs = _grouped(keys[order])                      # a context and a next token
         times = np.add.reduceat(own[order], pairs)
-        states = _grouped(keys[order][pairs] >> U(12))     # a context
+        states = _grouped(keys[order][pairs] >> U(TOKEN_BITS))     # a context
         size = np.diff(np.append(states, len(pairs)))
         visits = np.add.reduceat(times, states)
+        kinds = np.add.reduceat((times > 0).astype(np.int64), states)
         likely = root[order][pairs]
-        here = (times + BELIEF * likely) / np.repeat(visits + BELIEF, size)
-        gain = np.add.reduceat(times * np.log(here / likely), states)
-        cost = np.add.reduceat((times > 0) * np.log(1e6), states)      # naming a next token takes about 20 bits
-        stays = np.repeat(gain > cost, size)
+        here = (np.maximum(times - DISCOUNT, 0) + DISCOUNT * np.repeat(kinds, size) * likely) / np.maximum(np.repeat(visits, size), 1)
+        gain = times * np.log(np.maximum(here, 1e-300) / likely)
+        worth = (gain > np.log(1e6)) | (frequent[order][pairs] > 0)      # naming a next token takes about 20 bits
+        stays = np.repeat(np.logical_or.reduceat(worth, states), size)
         of = np.empty(len(keys), np.int64)
         of[order] = np.repeat(np.arange(len(pairs)), np.diff(np.append(pairs, len(keys))))
-        visits = np.repeat(visits, size)
+        visits, kinds = np.repeat(visits, size), np.repeat(kinds, size)
         rows, low = [], 0
         for bucket, block, part in zip(table["bucket"].to_pylist(), table["block"].to_pylist(), parts):
             mine = of[low:low + len(part)]
             low += len(part)
             keep = np.flatnonzero(stays[mine])             # places in the block's message
             if len(keep):
-                rows.append((-1 - bucket, block, squeezed(np.diff(keep, prepend=0), 4),
+                rows.append((-1 - bucket, block, squeezed(np.diff(keep, prepend=0) << 32 | kinds[mine[keep]], 8),
                              squeezed(times[mine[keep]] << 32 | visits[mine[keep]], 8)))
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SCHEMA)], schema=SCHEMA) if rows \
             else SCHEMA.empty_table()
@@ -173,20 +184,28 @@ def score_documents(docs: DataFrame) -> DataFrame:
         table = in_order(table)
         block = _Tokens(table)
         buckets = answers["bucket"].to_numpy()
-        counts, root, at, order, starts, keys = asked(block, answers.filter(pa.array(buckets >= 0)))
-        base = np.log10(root)[block.which]
-        best = base.copy()
+        counts, root, at, frequent, order, starts, keys = asked(block, answers.filter(pa.array(buckets >= 0)))
+        base, best = np.log10(root)[block.which], root[block.which]
         states = answers.filter(pa.array(buckets < 0))
         if states.num_rows:
-            first = np.searchsorted(keys >> U(40), -1 - states["bucket"].to_numpy())      # of each bucket's keys
-            hit = np.concatenate([a + np.cumsum(opened(k, 4).astype(np.int64)) for a, k in zip(first, states["keys"].to_pylist())])
+            first = np.searchsorted(_buckets(keys, count), -1 - states["bucket"].to_numpy())      # of each bucket's keys
+            places = [opened(k, 8).astype(np.int64) for k in states["keys"].to_pylist()]
+            hit = np.concatenate([a + np.cumsum(p >> 32) for a, p in zip(first, places)])
             found = np.concatenate([opened(m, 8) for m in states["more"].to_pylist()]).astype(np.int64)
-            times, visits = found >> 32, found & 0xFFFFFFFF
-            state = np.full(len(keys), -1)
-            state[hit] = np.arange(len(hit))
-            state = np.repeat(state, np.diff(np.append(starts, len(order))))
-            at, state = at[order][state >= 0], state[state >= 0]
-            best[at] = np.log10((times[state] + BELIEF * root[block.which[at]]) / (visits[state] + BELIEF))
+            known = np.full(len(keys), -1)
+            known[hit] = np.arange(len(hit))
+            state = np.empty(len(order), np.int64)
+            state[order] = np.repeat(known, np.diff(np.append(starts, len(order))))
+            kinds, times, visits = np.concatenate(places) & 0xFFFFFFFF, found >> 32, found & 0xFFFFFFFF
+            ends = np.append(np.flatnonzero(np.diff(at) < 0) + 1, len(at))                # of each length of context
+            for low, high in zip([0, *ends], ends):
+                own = np.flatnonzero(state[low:high] >= 0) + low
+                here, of = at[own], state[own]
+                word = counts[block.which[here - 1]]
+                spread = word ** VARIETY
+                best[here] = np.where(frequent[own], (times[of] + spread * best[here]) / (word + spread),
+                                      (np.maximum(times[of] - DISCOUNT, 0) + DISCOUNT * kinds[of] * best[here]) / np.maximum(visits[of], 1))
+        best = np.log10(best)
         sums = [np.add.reduceat(x, block.first[:-1]) for x in (counts[block.which] > 0, base, best)]
         n = table.num_rows
         return pa.table({"doc_id": table["doc_id"], "held_out": pa.array(block.held), "n_tokens": pa.array(np.diff(block.first)),

@@ -1,12 +1,14 @@
 """Root scores against direct counts, and the tree against the root on texts it never saw."""
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
 
 import pytest
 
+from skein.llm import text_model
 from skein.llm.text_model import score_documents
 from tests.conftest import data_folder
 from tests.llm.rows import SCHEMA, made_up_documents
@@ -40,5 +42,15 @@ def test_tree_predicts_held_out_texts_better_than_the_root(spark):
     assert (scored.score > scored.base_score - 0.01 * scored.n_tokens).mean() > 0.95
 
 
+@pytest.mark.parametrize("frequent", [100_000, 100])
+def test_a_common_word_predicts_the_next_one_after_unseen_words(spark, monkeypatch, frequent):
+    monkeypatch.setattr(text_model, "FREQUENT", frequent)
+    draw = random.Random(1)
+    pair = lambda k: f"w{draw.randint(0, 10**6)} salt{k} pepper{k}"                                  # made-up words
+    rows = [(i, " ".join(pair(draw.randrange(20)) for _ in range(10)), 0, "") for i in range(300)]
+    found = score_documents(spark.createDataFrame(rows, SCHEMA)).filter("held_out").collect()
+    assert found and all(r.score > r.base_score + 10 for r in found)
+
+
 def test_no_documents(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA)).count() == 0
