@@ -4,6 +4,10 @@ The lexicon holds the terms whose document frequency lies in a band: neither so
 they say nothing nor so rare that a typo makes one.  Random subsets of it, from an eighth down to a
 thousandth, each give one hash of the document's sorted distinct terms in the subset.  Documents
 that share most terms agree in many of these hashes, and equal ones in all.
+
+The lexicon can miss most terms of a text, for instance all that a large group of copies brings
+above the band.  The fewer it has, the more of the other terms describe the text too, chosen by
+their hashes, so that a small edit never changes more than a small part of the description.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from skein.context import ship_package
 from skein.llm.arrays import BASE, U, contains, mix, slices, span_hashes, text_bytes, word_spans
 
 BAND = (0.001, 0.05)            # document frequencies of the lexicon, as shares of all documents
+FEW, ENOUGH = 0.2, 0.4          # shares of a text's terms in the lexicon up to which all others count too, and from which none do
 LEVELS = range(3, 11)           # subsets hold one term in 2**level
 TERM_BITS = 44                  # of a term's hash; the rest of a 64-bit key numbers up to a million texts
 COPIES = 12                     # random subsets of each size
@@ -70,13 +75,14 @@ def fit_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray
 def fingerprints(column, lexicon: np.ndarray) -> np.ndarray:
     """One row of 16-bit hashes per text, one for each subset; 0 where the text has no term in it.
 
-    A text without any term of the lexicon is described by all its terms.
+    A text is described by its terms in the lexicon and, where these are less than ``ENOUGH`` of its
+    terms, by a share of the others that grows to all of them where the lexicon has at most ``FEW``.
     """
     words, borders = terms(column)
     doc = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
     known = contains(lexicon, words)
-    bare = np.bincount(doc, known, len(borders) - 1) == 0
-    chosen = known | bare[doc]
+    share = np.bincount(doc, known, len(borders) - 1) / np.maximum(np.diff(borders), 1)
+    chosen = known | ((mix(words) >> U(11)) / 2.0 ** 53 < ((ENOUGH - share) / (ENOUGH - FEW))[doc])
     words, doc = words[chosen], doc[chosen]
     out = np.zeros((len(borders) - 1, len(LEVELS), COPIES), np.uint16)
     for copy in range(COPIES):

@@ -2,9 +2,11 @@
 
 import hashlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from skein.llm.fingerprints import compare_edits, fit_lexicon
+from skein.llm.fingerprints import compare_edits, fingerprints, fit_lexicon, likeness
 from tests.conftest import data_folder
 from tests.llm.rows import SCHEMA, made_up_documents
 
@@ -34,6 +36,18 @@ def test_no_rows_and_one_row(spark):
     assert compare_edits(docs.limit(0), fit_lexicon(docs.limit(0))).count() == 0
 
 
+def test_edited_copies_of_a_text_that_many_documents_hold(spark):
+    text = lambda name, n=100: " ".join(f"{name}{i}" for i in range(n))                      # made-up words
+    rows = [(i, text("copy"), 0, "") for i in range(60)] + [(100 + i, text(f"other{i // 2}_"), 0, "") for i in range(140)]
+    lexicon = fit_lexicon(spark.createDataFrame(rows, SCHEMA))
+    halves = [f"{text('copy', 50)} {text(f'other{i}_', 25)} {text('unseen', 25)}" for i in range(50, 70)]
+    texts = [text("copy"), *(f"{text('copy')} other{i}_7" for i in range(50, 70)), *halves, *(text(f"other{i}_") for i in range(50, 70))]
+    prints = fingerprints(pa.array(texts), lexicon)
+    one_word, spliced, strangers = likeness(np.repeat(prints[:1], 60, 0), prints[1:]).reshape(3, 20).mean(1)
+    # with all terms in the lexicon, halves of 100 terms would be about 0.1 alike
+    assert one_word > 0.8 and spliced > 0.03 and spliced > 4 * strangers
+
+
 def test_half_a_document_is_nearer_than_a_stranger(spark):
     docs = spark.read.parquet(f"{data_folder('sf0.1')}/documents.parquet")
     found = compare_edits(docs, fit_lexicon(docs)).filter("n_chars > 400")
