@@ -76,8 +76,8 @@ RULES = [
     ("Unlicense", ["unlicense"]),
 ]
 
-#: Every known sentence holds one of these; texts without any need no normalising.
-TRIGGERS = "licen[sc]|permi|redistribut|public domain|warrant|prior written"
+#: Every known sentence holds one of these, whatever stands between its words; texts without any need no normalising.
+TRIGGERS = "licen[sc]|permi|redistribut|public[^a-z0-9]+domain|warrant|prior[^a-z0-9]+written"
 
 
 def normalised(sentence: str) -> str:
