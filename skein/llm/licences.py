@@ -34,6 +34,7 @@ SENTENCES = {
     "lgpl-program": "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
     "agpl-program": "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
     "gpl-two-or-later": "either version 2 of the License, or (at your option) any later version",
+    "lgpl-two-one-or-later": "either version 2.1 of the License, or (at your option) any later version",
     "gpl-three-or-later": "either version 3 of the License, or (at your option) any later version",
     "gpl-two-notice": "licensed under the GNU General Public License, version 2",
     "gpl-three-notice": "licensed under the GNU General Public License, version 3",
@@ -63,6 +64,7 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-attribution-sa"]),
     ("GPL-2.0-or-later", ["gpl-program", "gpl-two-or-later"]),
     ("GPL-3.0-or-later", ["gpl-program", "gpl-three-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-program", "lgpl-two-one-or-later"]),
     ("LGPL-3.0-or-later", ["lgpl-program", "gpl-three-or-later"]),
     ("AGPL-3.0-or-later", ["agpl-program", "gpl-three-or-later"]),
     ("GPL-2.0", ["gpl-two-notice"]),

@@ -19,6 +19,8 @@ def test_sentence_sequences(spark):
         ("Licensed under the Apache\n# License, Version 2.0.\n\nReleased under the MIT License.", ["Apache-2.0", "MIT"], 0),
         (SENTENCES["bsd-binary"] + ". " + SENTENCES["bsd-source"], [], 2),                     # wrong order
         ("# This is free and unencumbered software released into the public\n# domain.", ["Unlicense"], 0),
+        (f"You can redistribute {SENTENCES['lgpl-program']};\n * either version 2.1 of the License, or (at your option) any later version.",
+         ["LGPL-2.1-or-later"], 0),
         ("A licence to print money.", [], 0), ("", [], 0), (None, [], 0), ("é " * 70_000 + MIT, ["MIT"], 0),
     ]
     docs = spark.createDataFrame([(i, text, "x") for i, (text, *_) in enumerate(cases)], "doc_id long, text string, licences string")
