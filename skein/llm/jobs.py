@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skein.context import work_dir
 from skein.llm.byte_tokens import encode_documents
@@ -17,6 +18,7 @@ from skein.llm.substring_dedup import remove_repeated_passages
 from skein.llm.suffix_dedup import remove_repeated_strings
 from skein.llm.text_model import score_documents
 from skein.llm.token_files import read_tokens, write_tokens
+from skein.llm.toxicity import fit_toxicity_model, score_toxicity
 
 
 def _tokenizer(name: str) -> str:
@@ -81,3 +83,11 @@ def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to."""
     return near_duplicates(_documents(spark, tables_dir))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probably every document is toxic; a fifth of the ids is held out from the labels that are learnt."""
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

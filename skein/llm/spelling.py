@@ -22,7 +22,7 @@ RUN = "([A-Za-zÀ-ÿ]+)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHARD = 1 << 20             # letters of a shard, on average
 CROWD = 50_000              # words with one half in common that a shard takes
-FEW = 16                    # words left in a suffix interval that are compared one by one
+FEW = 1                     # suffixes left in an interval whose words are compared one by one
 NEAR = "word string, n_near long, form struct<less: long, form: string>"
 
 
@@ -89,7 +89,7 @@ class WordIndex:
             few = high - low <= FEW
             q, first, count = query[few], low[few], (high - low)[few]
             rows = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            found.append(np.stack([np.repeat(q, count), self.of[rows]], 1))
+            found.append(np.repeat(q, count) * len(self.words) + self.of[rows])
             query, left, low, high, erred = (x[~few] for x in (query, left, low, high, erred))
             new = []
             open_ = np.flatnonzero(~erred & (sizes[query] - left >= intact[query]))
@@ -107,13 +107,13 @@ class WordIndex:
             ended = erred & ~on                                                                 # only the delimiter is left
             a, b = self.extend(np.zeros(ended.sum(), np.int64), low[ended], high[ended])
             hit = b > a
-            found.append(np.stack([query[ended][hit], a[hit] - 1], 1))
+            found.append(query[ended][hit] * len(self.words) + a[hit] - 1)
             parts = [*new, own]
             past = np.concatenate([np.ones(sum(len(x[0]) for x in new), bool), erred[on]])
             query, left, low, high = (np.concatenate(x) for x in zip(*parts))
             keep = high > low
             query, left, low, high, erred = (x[keep] for x in (query, left, low, high, past))
-        return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+        return np.stack(np.divmod(np.unique(np.concatenate(found)), len(self.words)), 1)
 
 
 def one_error(a: str, b: str) -> bool:

@@ -38,7 +38,7 @@ def occurrences(seed, letters, size):
     return [w for w in words for _ in range(draw.choice([1, 2, 3, 4, 8, 16, 40]))]
 
 
-@pytest.mark.parametrize("few, crowd, shard", [(16, 50_000, 1 << 20), (0, 20, 2000)])
+@pytest.mark.parametrize("few, crowd, shard", [(1, 50_000, 1 << 20), (0, 20, 2000)])
 def test_equals_comparing_every_pair(spark, monkeypatch, few, crowd, shard):
     for name, value in (("FEW", few), ("CROWD", crowd), ("SHARD", shard)):
         monkeypatch.setattr(spelling, name, value)
