@@ -44,7 +44,7 @@ class _LinRegParams(HasInputCol, HasOutputCol, HasLabelCol, HasStepSize, HasMaxI
 
 
 class GDLinearRegression(Estimator, _LinRegParams, MLReadable, MLWritable):
-    """Estimator over an ``array<double>`` features column and a double label."""
+    """Estimator over a features column of arrays or ML vectors and a double label."""
 
     @keyword_only
     def __init__(self, *, inputCol: str = "features", outputCol: str = "prediction",
@@ -79,6 +79,7 @@ class GDLinearRegression(Estimator, _LinRegParams, MLReadable, MLWritable):
         return int(row[0]["d"])
 
     def _fit(self, dataset: DataFrame) -> "GDLinearRegressionModel":
+        dataset = dataset.withColumn(self.getInputCol(), V.as_array(dataset, self.getInputCol()))
         d = self._dimension(dataset)
         stats = sufficient_statistics(dataset, self.getInputCol(), self.getLabelCol(), d)
         if stats["n"] == 0:
@@ -172,7 +173,7 @@ class GDLinearRegressionModel(Model, _LinRegParams, MLReadable, MLWritable):
         return F.when(ok, pred).cast("double")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOutputCol(), self.predict_column(self.getInputCol()))
+        return dataset.withColumn(self.getOutputCol(), self.predict_column(V.as_array(dataset, self.getInputCol())))
 
     def copy(self, extra=None):
         that = super().copy(extra)

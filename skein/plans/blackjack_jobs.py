@@ -159,6 +159,28 @@ def greedy_policy(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return Q.greedy(cands, q, [], STATE).select(*STATE, F.col("action").cast("int"), "q")
 
 
+def greedy_policy_value(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """What the greedy policy of the hands before June 2026 would earn per hand, judged from later random play.
+
+    A random player takes each action with the same chance, so the later hands that happen to follow the
+    policy throughout tell its value once each is weighted by how unlikely it was.
+    """
+    out = out_dir or work_dir(spark, "greedy_policy_value")
+    s = steps(spark, root)
+    hands = E.hand_summary(s).where("complete")
+    cut = F.lit(SWEEP_SPLIT_TS).cast("timestamp")
+    q = fit_q(spark, E.hand_transitions(s.join(hands.where(F.col("start_ts") < cut), "episode_id", "left_semi")), f"{out}/sweeps")
+    candidates = q.select(*STATE).distinct().withColumn("action", F.explode(F.array(*[F.lit(a) for a in ACTIONS])))
+    best = Q.greedy(candidates, q, [], STATE).select(*STATE, F.col("action").alias("best"))
+    judged = hands.where((F.col("start_ts") >= cut) & (F.col("policy") == "random")).select("episode_id", "hand_return")
+    played = (s.select("episode_id", *STATE, "action").join(judged, "episode_id").join(best, STATE, "left")
+              .groupBy("episode_id").agg(F.first("hand_return").alias("hand_return"), F.count("*").alias("steps"),
+                                         F.bool_and(F.col("action") == F.coalesce("best", F.lit(ACTIONS[0]))).alias("matches")))
+    weight = F.when(F.col("matches"), F.pow(F.lit(float(len(ACTIONS))), F.col("steps")))
+    return played.agg(F.count("*").alias("hands"), F.count_if("matches").alias("matched"),
+                      (F.sum(weight * F.col("hand_return")) / F.sum(weight)).alias("value"), F.avg("hand_return").alias("logged_value"))
+
+
 def param_sweep(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Grid of (gamma, alpha): fit on hands started before June 2026, score on the rest.
 

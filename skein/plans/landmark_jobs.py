@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.context import work_dir
@@ -28,6 +28,7 @@ MAX_SHIFT = 12  # 10% of the 128-pixel crop
 SAMPLE_SEED = 7
 SAMPLE_SIZE = 16
 BATCH_SIZE = 256
+TIE = 1e-9                  # distances this close to the smallest tie with it
 BATCH_SEED = 7
 EXPORT_COUNT = 100
 HEADER_PREFIX = "file_name\t"
@@ -354,3 +355,36 @@ def landmark_submission(spark: SparkSession, root: str, out_dir: str | None = No
     table = picked.select(*cols)
     table.write.mode("overwrite").option("header", True).csv(f"{out}/submission")
     return table
+
+
+# ---------------------------------------------------------------------------
+# Mirrored faces
+# ---------------------------------------------------------------------------
+
+def mirror_point_map(spark: SparkSession, root: str) -> DataFrame:
+    """Left-right counterpart of every face point, from the mean face of all annotated ones.
+
+    Faces are stretched to one frame, so neither their place nor their size matters.  The means are a
+    table of 971 rows whatever the number of faces, and are compared in a single one.
+    """
+    extent = lambda axis: F.transform("points", lambda p: p[axis].cast("double"))
+    faces = annotations(spark, root).select(
+        "points", *[f(extent(axis)).alias(f"{name}_{axis}") for axis in "xy" for name, f in (("low", F.array_min), ("high", F.array_max))])
+    part = lambda axis: (F.col(f"point.{axis}") - F.col(f"low_{axis}")) / (F.col(f"high_{axis}") - F.col(f"low_{axis}"))
+    means = (faces.where("high_x > low_x and high_y > low_y").select("*", F.posexplode("points").alias("at", "point"))
+             .groupBy("at").agg(F.avg(part("x")).alias("u"), F.avg(part("y")).alias("v")))
+    face = means.agg(F.sort_array(F.collect_list(F.struct("at", "u", "v"))).alias("face"))
+
+    pairs = face.select("face", F.explode("face").alias("own")).select("own", F.explode("face").alias("other")).select(
+        "own", F.col("own.at").alias("at"), F.col("other.at").alias("partner"),
+        F.sqrt(F.pow(1 - F.col("own.u") - F.col("other.u"), 2) + F.pow(F.col("own.v") - F.col("other.v"), 2)).alias("away"))
+    nearest = pairs.groupBy("at").agg(F.min("away").alias("least"))
+    partners = pairs.join(nearest, "at").where(F.col("away") <= F.col("least") + TIE).groupBy("at", "own").agg(F.min("partner").alias("partner"))
+    back = partners.select(F.col("at").alias("partner"), F.col("partner").alias("back"))
+    return partners.join(back, "partner").select(F.col("at").alias("point"), F.col("own.u").alias("mean_u"), F.col("own.v").alias("mean_v"),
+                                                 "partner", (F.col("back") == F.col("at")).alias("mutual"))
+
+
+def renumber_mirrored(points: Column, partners: list[int]) -> Column:
+    """Points of a mirrored face in the order of the original: each place is taken by its counterpart."""
+    return F.array(*[F.get(points, F.lit(p)) for p in partners])

@@ -1,4 +1,4 @@
-"""Linear regression over ``regression_rows``.
+"""Linear regression over ``regression_rows``, and over the performance lists.
 
 Training rows have split 'train' and a ``packed`` array of exactly four
 finite values: three features, then the label.  Test rows carry the three
@@ -8,6 +8,7 @@ features only.  Repeated values under different row ids each count.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from skein.operators.regression import (
     finite_array,
     gradient,
 )
+from skein.plans.forecast_jobs import scaled
 from skein.sources.tables import load
 
 N_FEATURES = 3
@@ -102,3 +104,20 @@ def linreg_fit_quality(spark: SparkSession, root: str) -> DataFrame:
     return (model.transform(rows)
             .agg(F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"),
                  F.count(F.lit(1)).cast("long").alias("rows")))
+
+
+def missing_totals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Total performance of the lists and periods that report only their first and last system.
+
+    One model over all lists relates the scaled total to the two scaled systems.  It is saved, and the
+    reloaded model estimates the missing totals, which the list's own totals scale back.
+    """
+    out = out_dir or work_dir(spark, "missing_totals")
+    rows = scaled(spark, root)
+    wide = rows.groupBy("list_name", "t").pivot("measure", ["rank1", "rank500", "sum"]).agg(F.first("scaled"))
+    both = VectorAssembler(inputCols=["rank1", "rank500"], outputCol="features").transform(wide.where("rank1 is not null and rank500 is not null"))
+    fit = GDLinearRegression(labelCol="sum", outputCol="estimate", stepSize=STEP_SIZE, maxIter=1000, numFeatures=2)
+    fit.fit(both.where("sum is not null")).write().overwrite().save(f"{out}/model")
+    totals = rows.where("measure = 'sum'").groupBy("list_name").agg(F.first("mean").alias("mean"), F.first("sd").alias("sd"))
+    found = GDLinearRegressionModel.load(f"{out}/model").transform(both.where("sum is null")).join(totals, "list_name")
+    return found.select("list_name", "t", F.exp(F.col("estimate") * F.col("sd") + F.col("mean")).alias("estimate"))

@@ -11,16 +11,6 @@ from skein.sources import formats as FM
 from tests.conftest import data_folder
 
 
-def test_series_csv_scan(spark, scratch):
-    # Made-up two-row CSV in the original layout for the test.
-    path = os.path.join(scratch, "Top500.csv")
-    with open(path, "w") as f:
-        f.write(",data,#1 GFlop/s,#500 GFlop/s,Sum GFlop/s\n0,06/1993,59.7,0.422,1128.57\n1,11/1993,124.0,0.472,1493.35\n")
-    rows = FM.series_csv_scan(spark, path).orderBy("row_id").collect()
-    assert [r["list_name"] for r in rows] == ["Top500", "Top500"]
-    assert rows[1]["data"] == "11/1993" and rows[1]["sum_gflops"] == 1493.35
-
-
 def test_landmark_tsv_keeps_file_order(spark, scratch):
     lines = spark.read.parquet(f"{data_folder('sf0.01')}/landmark_lines.parquet").orderBy("line_no").collect()
     path = os.path.join(scratch, "landmarks.csv")
@@ -43,9 +33,9 @@ def test_annotation_json_round_trip(spark, scratch):
     records = [r.asDict(recursive=True) for r in table.collect()]
     path = os.path.join(scratch, "train.json")
     with open(path, "w") as f:
-        json.dump(records, f)
-    back = FM.annotation_json_scan(spark, path)
-    assert sorted(map(str, back.collect())) == sorted(map(str, table.collect()))
+        json.dump(records, f, indent=1)
+    broken, back = FM.annotation_json_scan(spark, path)
+    assert broken.count() == 0 and sorted(map(str, back.collect())) == sorted(map(str, table.collect()))
 
 
 def test_image_file_scan(spark, scratch):
