@@ -2,7 +2,7 @@
 
 The squared-error gradient at (w, b) depends on the data only through
 ``n, sum x, sum y, sum x x^T, sum x y``.  ``GDLinearRegression`` therefore makes
-one aggregate pass (partial aggregates per partition, one small merge) and runs
+one pass (a matrix of sums per partition, merged row by row) and runs
 the ``maxIter`` descent steps on those sums on the driver.  The steps are the
 plain ones: ``w <- w - stepSize * mean(x e)``, ``b <- b - stepSize * mean(e)``
 with ``e = x.w + b - y``, starting from zero, with a real intercept added once.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -98,26 +99,29 @@ class GDLinearRegression(Estimator, _LinRegParams, MLReadable, MLWritable):
 
 
 def sufficient_statistics(df: DataFrame, features: str, label: str, d: int) -> dict:
-    """One aggregate pass: n, sum x, sum y, sum x x^T (upper triangle), sum x y."""
-    x = [F.get(F.col(features), i) for i in range(d)]
-    y = F.col(label)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy")]
-    aggs += [F.sum(x[i]).alias(f"sx{i}") for i in range(d)]
-    aggs += [F.sum(x[i] * y).alias(f"sxy{i}") for i in range(d)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"sxx{i}_{j}") for i in range(d) for j in range(i, d)]
-    r = df.agg(*aggs).collect()[0].asDict()
-    n = int(r["n"])
-    sxx = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            sxx[i, j] = sxx[j, i] = r[f"sxx{i}_{j}"] or 0.0
-    return {
-        "n": n,
-        "sy": r["sy"] or 0.0,
-        "sx": np.array([r[f"sx{i}"] or 0.0 for i in range(d)]),
-        "sxy": np.array([r[f"sxy{i}"] or 0.0 for i in range(d)]),
-        "sxx": sxx,
-    }
+    """One pass over the rows: n, sum x, sum y, sum x x^T, sum x y.
+
+    With a label and a 1 appended to each vector, all of them are entries of one matrix of d + 2 rows.  Every
+    partition sums its rows' products into such a matrix; its rows are then added up in as many groups.
+    Rows without a vector or a label are left out.
+    """
+    def products(batches):
+        total = np.zeros((d + 2, d + 2))
+        for batch in batches:
+            x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
+            rows = np.column_stack([x, batch["y"].to_numpy(zero_copy_only=False), np.ones(len(x))])
+            total += rows.T @ rows
+        yield pa.RecordBatch.from_arrays([pa.array(range(d + 2), pa.int32()), pa.array(list(total), pa.list_(pa.float64()))], names=["at", "sums"])
+
+    def added(table: pa.Table) -> pa.Table:
+        sums = table["sums"].combine_chunks().flatten().to_numpy().reshape(-1, d + 2).sum(0)
+        return pa.table([table["at"][:1].combine_chunks(), pa.array([sums], pa.list_(pa.float64()))], names=["at", "sums"])
+
+    schema = "at int, sums array<double>"
+    rows = df.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")).dropna()
+    found = {r["at"]: r["sums"] for r in rows.mapInArrow(products, schema).groupBy("at").applyInArrow(added, schema).collect()}
+    m = np.array([found.get(i, np.zeros(d + 2)) for i in range(d + 2)])
+    return {"n": int(m[-1, -1]), "sy": m[-1, d], "sx": m[-1, :d], "sxy": m[d, :d], "sxx": m[:d, :d]}
 
 
 def descend(stats: dict, step: float, iters: int, w0=None, b0: float = 0.0):

@@ -9,7 +9,7 @@ learning curves and Q-learning.  The state of a step is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.context import work_dir
@@ -142,6 +142,24 @@ def blackjack_q_learning(spark: SparkSession, root: str, out_dir: str | None = N
     return spark.read.parquet(f"{out}/q")
 
 
+def count_q_learning(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Q table of card-counting players: the count, as logged, is a fourth part of the state.
+
+    Only complete hands with a finite count on every step are learnt from.  The table is written to ``out_dir/q``.
+    """
+    out = out_dir or work_dir(spark, "count_q_learning")
+    s = steps(spark, root)
+    counted = F.bool_and(F.coalesce(F.abs("true_count") < float("inf"), F.lit(False)))
+    hands = s.groupBy("episode_id").agg(counted.alias("counted")).where("counted")
+    s = E.complete_hand_steps(s, E.hand_summary(s)).join(hands, "episode_id", "left_semi")
+    after = Window.partitionBy("episode_id").orderBy("step")
+    moves = E.hand_transitions(s).join(s.select("step_id", "true_count", F.lead("true_count").over(after).alias("next_count")), "step_id")
+    state = [*STATE, "true_count"]
+    q = Q.fit_sweeps(moves, [], state, [*NEXT_STATE, "next_count"], _domain, _domain_py, Q_ALPHA, 0.9, Q_SWEEPS, f"{out}/sweeps")
+    q.select(*state, "action", F.col("n").cast("long"), "q").write.mode("overwrite").parquet(f"{out}/q")
+    return spark.read.parquet(f"{out}/q")
+
+
 def blackjack_td_targets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """TD target and residual of every transition under the fitted table."""
     out = out_dir or work_dir(spark, "blackjack_td_targets")
@@ -218,6 +236,5 @@ def param_sweep(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     points = spark.range(1).select(F.explode(grid).alias("cfg")).select(
         F.col("cfg.gamma").alias("gamma"), F.col("cfg.alpha").alias("alpha"))
     scores = points.join(scores, ["gamma", "alpha"], "left")
-    from pyspark.sql import Window
     w = Window.partitionBy("gamma").orderBy(F.col("score").asc_nulls_last(), F.col("alpha"))
     return scores.withColumn("best", F.row_number().over(w) == 1).select("gamma", "alpha", "score", "best")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skein.context import ship_package
 from skein.sources.schemas import PLATE_ANNOTATIONS
 
 #: Columns of a performance CSV file by their names in its header; the index column has no name.
@@ -133,6 +134,7 @@ def image_file_sink(images: DataFrame, folder: str) -> None:
                     out.write(data)
             yield batch.select([])
 
+    ship_package(images.sparkSession)
     images.select(file_name_for("path").alias("name"), "data").mapInArrow(write, T.StructType()).write.format("noop").mode("overwrite").save()
 
 
@@ -141,6 +143,7 @@ def stored_image_scan(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark's own reader passes over empty files, so each task lists and loads some of the subfolders.
     """
+    ship_package(spark)
     schema = pa.schema([("name", pa.string()), ("bytes", pa.int64()), ("digest", pa.string())])
 
     def read(batches):

@@ -103,3 +103,24 @@ def test_submission_has_61_columns(spark, scratch):
     assert len(t.columns) == 61 and t.columns[:3] == ["file_name", "Point_M0_X", "Point_M0_Y"]
     back = spark.read.option("header", True).csv(f"{scratch}/submission")
     assert back.count() == t.count()
+
+
+def test_mirrored_points_take_the_place_of_their_counterparts(spark):
+    # a made-up face of two eyes and a nose
+    face = spark.createDataFrame([([(1.0, 0.0), (5.0, 0.5), (3.0, 2.0)],)], "points array<struct<x:double,y:double>>")
+    mirrored = face.select(LM.renumber_mirrored(LM.flip_points(F.col("points"), F.lit(True), 6), [1, 0, 2])).first()[0]
+    assert [tuple(p) for p in mirrored] == [(1.0, 0.5), (5.0, 0.0), (3.0, 2.0)]
+
+
+def test_counterparts_do_not_depend_on_place_and_size(spark, monkeypatch):
+    # made-up faces of four points, then the same ones moved and enlarged
+    faces = [[(0, 0), (10, 1), (4, 8), (6, 8)], [(2, 1), (20, 0), (9, 15), (12, 16)], [(1, 1), (1, 2), (1, 3), (1, 4)]]
+    moved = [[(3 * x + 7 * i, 5 * y - i) for x, y in face] for i, face in enumerate(faces)]
+    results = []
+    for given in (faces, moved):
+        table = spark.createDataFrame([(f,) for f in given], "points array<struct<x:int,y:int>>")
+        monkeypatch.setattr(LM, "annotations", lambda *_: table)
+        results.append([(r.point, round(r.mean_u, 9), round(r.mean_v, 9), r.partner, r.mutual) for r in LM.mirror_point_map(spark, "").orderBy("point").collect()])
+    assert results[0] == results[1] and [r[3:] for r in results[0]] == [(1, True), (0, True), (3, True), (2, True)]
+    monkeypatch.setattr(LM, "annotations", lambda *_: table.limit(0))
+    assert LM.mirror_point_map(spark, "").count() == 0

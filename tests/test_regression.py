@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.linalg import Vectors
 
-from skein.operators.regression import GDLinearRegression, GDLinearRegressionModel, gradient
+from skein.operators.regression import GDLinearRegression, GDLinearRegressionModel, gradient, sufficient_statistics
 from skein.plans import regression_jobs as R
 from tests.conftest import data_folder
 
@@ -124,3 +125,24 @@ def test_scoring_job_registers_sql_function(spark, scratch):
     for r in sql:
         if preds[r["row_id"]] is not None:
             assert r["p"] == preds[r["row_id"]]
+
+
+def test_a_thousand_features_in_one_pass(spark):
+    draw = np.random.default_rng(1)
+    x, y = draw.standard_normal((300, 1000)), draw.standard_normal(300)
+    rows = [(v.tolist(), float(l)) for v, l in zip(x, y)] + [(None, 1.0), ([0.0] * 1000, None)]
+    found = sufficient_statistics(spark.createDataFrame(rows, "features array<double>, label double").repartition(5), "features", "label", 1000)
+    assert found["n"] == 300 and found["sy"] == pytest.approx(y.sum())
+    for name, expected in (("sx", x.sum(0)), ("sxy", x.T @ y), ("sxx", x.T @ x)):
+        np.testing.assert_allclose(found[name], expected, atol=1e-9)
+
+
+def test_vector_columns_give_the_same_model(spark):
+    rows = [([0.0, 1.0], 2.0), ([1.0, 0.0], 1.0), ([0.0, 0.0], 0.5), ([2.0, 1.0], 4.0)]
+    made = [lambda v: v, Vectors.dense, lambda v: Vectors.sparse(2, {i: x for i, x in enumerate(v) if x})]
+    results = []
+    for make in made:
+        table = spark.createDataFrame([(make(v), l) for v, l in rows], ["features", "label"]).coalesce(1)
+        model = GDLinearRegression(maxIter=50).fit(table)
+        results.append((model.weights, model.intercept, [r.prediction for r in model.transform(table).orderBy("label").collect()]))
+    assert results[0] == results[1] == results[2]
