@@ -1,20 +1,21 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The root of the tree predicts a token from its share in the training texts, smoothed so that
-unseen ones get some.  Below it, the last one to four words before a token are its states.  A
-state is retained when the count of at least one next token diverges from the root's prediction
-by more than it costs to name that token.  Every token is scored in its longest retained state,
-whose distribution is smoothed towards that of the next shorter one, and so on to the root.
-
-Words with very many occurrences are always retained; their next tokens are counted in
-different buckets, so that no bucket gets all that follows a word like "the".
-
-Counts are merged in buckets of the hash space, and every block of documents is answered
-with just the numbers that its own tokens need, so no task ever holds the whole tree.
+unseen ones get some.  Below it, the last one to four words before a token are its states.  A state
+is retained when at least one next token diverges from what its next shorter suffix predicts by more
+than it costs to name a token: the logarithm of the number of training tokens.  Every token is scored
+in its longest retained state.  That state predicts the tokens that diverge by their share there, and
+leaves the others, with the rest of the probability, to the next shorter retained one.
+
+One occurrence can't pay that cost.  So the tree grows length by length, and a run of words is
+counted only where both runs that are one word shorter were seen twice: no state that could be
+retained is missed.  Every run is counted under a hash of all its words, so what follows a common
+word or pair is spread over all buckets, and a block of documents sends each run once.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -22,18 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.context import ship_package
-from skein.llm.arrays import BASE, U, distinct, mix, span_hashes, text_bytes, window_hashes, word_spans
-from skein.llm.blocks import MESSAGE, SCHEMA, in_order, opened, send, squeezed, text_blocks
+from skein.context import materialize, ship_package, work_dir
+from skein.llm.arrays import U, mix, span_hashes, text_bytes, window_hashes, word_spans
+from skein.llm.blocks import MESSAGE, SCHEMA, in_order, opened, squeezed, text_blocks
 
-LONGEST = 4                     # words in a context
-FREQUENT = 100_000              # occurrences of a word whose next tokens are spread over the buckets
-VARIETY = 0.85                  # a frequent word has about count**VARIETY different next tokens
-DISCOUNT = 0.75                 # taken from the count of every next token of a state, for the next shorter one
+LONGEST = 4                     # words in a state
+LEFT = 8.0                      # occurrences that a state always leaves to the shorter one
 ADDED = 0.1                     # added to every token's count at the root
 END = 0x5851F42D4C957F2D        # stands for the end of a text
-TOKEN_BITS = 20                 # of a key: they tell the next tokens of a context apart
-COUNTS = "bucket int, block int, keys binary, more binary, tokens long, words long"
+BLOCK_BYTES = 4 << 20           # of text
+ANSWER = "size int, bucket int, block int, numbers binary, tokens long, words long"
 RESULT = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
 
@@ -43,10 +42,27 @@ def held_out(doc_ids: list) -> np.ndarray:
     return np.array([d is not None and zlib.crc32(str(d).encode()) % 10 == 0 for d in doc_ids], bool)
 
 
+class _Distinct:
+    """Sorted distinct keys of an array, and where each item's key is among them."""
+
+    def __init__(self, keys: np.ndarray):
+        self.order = np.argsort(keys)
+        ordered = keys[self.order]
+        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(keys)]
+        self.starts = np.flatnonzero(new)
+        self.keys = ordered[self.starts]
+        self.which = np.empty(len(keys), np.int64)
+        self.which[self.order] = np.cumsum(new) - 1
+
+    def total(self, numbers: np.ndarray) -> np.ndarray:
+        """The sum of the items' numbers for every key."""
+        return np.add.reduceat(numbers[self.order].astype(np.int64), self.starts) if len(self.keys) else np.zeros(0, np.int64)
+
+
 class _Tokens:
     """Tokens of a block: lower-cased words of each text, then its end."""
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, blocks: int):
         data, offsets = text_bytes(table["text"])
         data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data).astype(np.uint8)
         starts, ends, doc = word_spans(data, offsets)
@@ -56,41 +72,69 @@ class _Tokens:
         self.place = np.arange(len(self.tokens)) - np.repeat(self.first[:-1], np.diff(self.first))
         self.held = held_out(table["doc_id"].to_pylist())
         self.trains = np.repeat(~self.held, np.diff(self.first))
-        self.words = distinct(self.tokens)
-        self.which = np.searchsorted(self.words, self.tokens)
-
-    def contexts(self, counts: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each length of context: positions that have one, a key of context and token, and whether it is a frequent word."""
-        following, at, keys, frequent = mix(self.tokens * U(BASE)), [], [], []
-        for size in range(1, LONGEST + 1):
-            chosen = np.flatnonzero(self.place >= size)
-            runs = mix((window_hashes(self.tokens, size)[chosen - size] if len(chosen) else np.zeros(0, U)) + U(size))
-            often = (counts[self.which[chosen - 1]] > FREQUENT) & (size == 1)
-            runs = np.where(often, mix(runs + following[chosen]), runs)
-            at.append(chosen)
-            keys.append(runs >> U(64 - _context_bits(buckets)) << U(TOKEN_BITS) | following[chosen] >> U(64 - TOKEN_BITS))
-            frequent.append(often)
-        return np.concatenate(at), np.concatenate(keys), np.concatenate(frequent)
-
-
-def _context_bits(buckets: int) -> int:
-    """Bits of a key that name the context: 28 besides those that choose the bucket, as far as there is room."""
-    return min(64 - TOKEN_BITS, 28 + buckets.bit_length())
-
-
-def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each key; it grows with the key."""
-    return ((keys >> U(TOKEN_BITS)) * U(buckets) >> U(_context_bits(buckets))).astype(np.int64)
-
-
-def _grouped(values: np.ndarray) -> np.ndarray:
-    """Where runs of equal values start in a sorted array."""
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
-
-
-def _in_bucket_order(table: pa.Table) -> pa.Table:
-    """Answers in the order of the keys that were asked for."""
-    return table.sort_by("bucket")
+        self.spare = _spare_bits(blocks)
+        self.seen: list[np.ndarray] = []        # for each length, how often the run that ends at a token is in the training texts
+
+    def keys(self, size: int, ends: np.ndarray) -> np.ndarray:
+        """Keys of the runs of ``size`` tokens that end at the given ones."""
+        keys = mix(window_hashes(self.tokens, size)[ends - size + 1] + U(size)) if len(ends) else np.zeros(0, U)
+        return keys if size == 1 else keys >> U(self.spare) << U(self.spare)
+
+    def longer(self) -> tuple[np.ndarray, _Distinct]:
+        """Where the next longer runs worth counting end, and their keys."""
+        size = len(self.seen) + 1
+        ends = np.arange(len(self.tokens))
+        if size > 1:
+            often = self.seen[-1] > 1
+            ends = ends[1:][(self.place[1:] >= size - 1) & often[1:] & often[:-1]]
+        return ends, _Distinct(self.keys(size, ends))
+
+    def learn(self, answers: dict[int, list[bytes]], longest: int) -> None:
+        """Take in the counts of all runs up to a length."""
+        for size in range(1, longest + 1):
+            ends, runs = self.longer()
+            self.seen.append(np.zeros(len(self.tokens), np.int64))
+            self.seen[-1][ends] = _numbers(answers.get(size, []))[runs.which]
+
+    def root(self, total: int, kinds: int) -> np.ndarray:
+        """Every token's probability at the root."""
+        return (self.seen[0] + ADDED) / (total + ADDED * (kinds + 1))
+
+    def visits(self, size: int) -> np.ndarray:
+        """How often the training texts hold the state of ``size`` words before each token."""
+        return np.concatenate([[0], np.where(self.place[1:] >= size, self.seen[size - 1][:-1], 0)])
+
+    def diverges(self, size: int, total: int) -> np.ndarray:
+        """Which tokens are so much likelier after a state than after its next shorter suffix that it is retained."""
+        times, before = self.seen[size], self.seen[size - 1]
+        sure = np.flatnonzero(times > 1)
+        wider = self.visits(size - 1)[sure] if size > 1 else total
+        gain = times[sure] * np.log(times[sure] / self.visits(size)[sure] * wider / before[sure])
+        out = np.zeros(len(times), bool)
+        out[sure] = gain > math.log(total)
+        return out
+
+    def states(self) -> tuple[list[np.ndarray], _Distinct]:
+        """For each length the tokens after a state that occurs twice, and the keys of all those states."""
+        at = [np.flatnonzero(self.visits(size) > 1) for size in range(1, LONGEST + 1)]
+        return at, _Distinct(np.concatenate([self.keys(size, a - 1) >> U(self.spare) << U(self.spare) for size, a in enumerate(at, 1)]))
+
+
+def _spare_bits(blocks: int) -> int:
+    """Bits that the key of a run can do without: the others tell 2**18 times as many runs apart as there can be."""
+    return max(0, 64 - 38 - blocks.bit_length())
+
+
+def _numbers(parts: list[bytes]) -> np.ndarray:
+    return np.concatenate([opened(p, 8).astype(np.int64) for p in parts]) if parts else np.zeros(0, np.int64)
+
+
+def _by_size(answers: pa.Table) -> dict[int, list[bytes]]:
+    """The answers to a block for each length of run, in the order of the keys that it sent."""
+    found: dict[int, list[bytes]] = {}
+    for size, numbers in zip(*(answers.sort_by([("size", "ascending"), ("bucket", "ascending")])[c].to_pylist() for c in ("size", "numbers"))):
+        found.setdefault(size, []).append(numbers)
+    return found
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -101,122 +145,83 @@ def score_documents(docs: DataFrame) -> DataFrame:
     probability under the root alone; ``score``, that under the tree.  Null and empty texts hold
     only the end; rows that repeat an id count each; a null id trains.
     """
-    ship_package(docs.sparkSession)
-    blocks, count = text_blocks(docs)
+    spark = docs.sparkSession
+    ship_package(spark)
+    blocks, count = text_blocks(docs, BLOCK_BYTES)
+    buckets, path = max(1, count // 2), work_dir(spark, "text-model")
+    # dealt out once for all steps; lost parts are dealt out again
+    texts = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").sortWithinPartitions("block").persist()
+    by_block = texts.groupBy("block")
+
+    def send(block: int, runs: _Distinct, numbers: np.ndarray, spare: int) -> pa.Table:
+        bucket = ((runs.keys >> U(32)) * U(buckets) >> U(32)).astype(np.int64)
+        cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+        used = np.flatnonzero(np.diff(cuts))
+        part = lambda values, b: values[cuts[b]:cuts[b + 1]]
+        return pa.table([pa.array(used, pa.int32()), pa.array([block] * len(used), pa.int32()),
+                         pa.array([squeezed(np.diff(part(runs.keys, b) >> U(spare), prepend=U(0)), 8) for b in used], pa.binary()),
+                         pa.array([squeezed(part(numbers, b), 4) for b in used], pa.binary())], schema=SCHEMA)
+
+    def add_up(size: int):
+        """Bucket step: answer every block with the sums of the numbers that all blocks sent for its keys."""
+        def answer(table: pa.Table) -> pa.Table:
+            parts = [np.cumsum(opened(k, 8), dtype=U) for k in table["keys"].to_pylist()]
+            runs = _Distinct(np.concatenate(parts))
+            sums = runs.total(np.concatenate([opened(m, 4) for m in table["more"].to_pylist()]))
+            n, ends = table.num_rows, np.cumsum([len(p) for p in parts])
+            once = lambda x: pa.array([int(x)] + [0] * (n - 1), pa.int64())
+            return pa.table({"size": pa.array([size] * n, pa.int32()), "bucket": table["bucket"], "block": table["block"],
+                             "numbers": pa.array([squeezed(sums[w], 8) for w in np.split(runs.which, ends[:-1])], pa.binary()),
+                             "tokens": once(sums.sum()), "words": once((sums > 0).sum())})
+        return answer
 
     def words(table: pa.Table) -> pa.Table:
-        block = _Tokens(in_order(table))
-        counts = np.bincount(block.which, block.trains, len(block.words)).astype(np.uint32)
-        return send(table["block"][0].as_py(), count, block.words, counts)
-
-    def add_up(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(k, U) for k in table["keys"].to_pylist()]
-        own = np.concatenate([np.frombuffer(m, np.uint32) for m in table["more"].to_pylist()])
-        keys = np.concatenate(parts)
-        known = distinct(keys)
-        which = np.searchsorted(known, keys)
-        counts = np.bincount(which, own, len(known)).astype(np.int64)
-        answers = np.split(counts[which].astype(np.uint32), np.cumsum([len(p) for p in parts])[:-1])
-        n = table.num_rows
-        return pa.table({"bucket": table["bucket"], "block": table["block"], "keys": pa.array([b""] * n, pa.binary()),
-                         "more": pa.array([a.tobytes() for a in answers], pa.binary()),
-                         "tokens": pa.array([int(counts.sum())] + [0] * (n - 1), pa.int64()),
-                         "words": pa.array([int((counts > 0).sum())] + [0] * (n - 1), pa.int64())})
-
-    def asked(block: _Tokens, table: pa.Table):
-        """Root probabilities of a block's tokens; its contexts; order, starts and keys of distinct ones."""
-        counts = np.frombuffer(b"".join(_in_bucket_order(table)["more"].to_pylist()), np.uint32).astype(np.int64)
-        total, kinds = table["all_tokens"][0].as_py(), table["all_words"][0].as_py()
-        root = (counts + ADDED) / (total + ADDED * (kinds + 1))
-        at, keys, frequent = block.contexts(counts, count)
-        order = np.argsort(keys)
-        starts = _grouped(keys[order])
-        return counts, root, at, frequent, order, starts, keys[order][starts]
-
-    def contexts(table: pa.Table, counted: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return SCHEMA.empty_table()
-        block = _Tokens(in_order(table))
-        _, root, at, frequent, order, starts, keys = asked(block, counted)
-        if not len(keys):
-            return SCHEMA.empty_table()
-        seen = np.add.reduceat(block.trains[at[order]].astype(np.int64), starts)
-        rarity = np.clip(-2 * np.log2(root[block.which[at[order[starts]]]]), 0, 63).astype(np.int64)
-        bucket, more = _buckets(keys, count), seen << 7 | frequent[order[starts]] << 6 | rarity
-        cuts = _grouped(bucket).tolist() + [len(keys)]
-        parts = [(keys[a:b], more[a:b]) for a, b in zip(cuts, cuts[1:])]
-        n = len(parts)
-        return pa.table([pa.array(bucket[cuts[:-1]], pa.int32()), pa.array([table["block"][0].as_py()] * n, pa.int32()),
-                         pa.array([squeezed(np.diff(k, prepend=U(0)), 8) for k, _ in parts], pa.binary()),
-                         pa.array([squeezed(m, 5) for _, m in parts], pa.binary())], schema=SCHEMA)
-
-    def retained(table: pa.Table) -> pa.Table:
-        parts = [np.cumsum(opened(k, 8), dtype=U) for k in table["keys"].to_pylist()]
-        keys, own = np.concatenate(parts), np.concatenate([opened(m, 5) for m in table["more"].to_pylist()]).astype(np.int64)
-        root, frequent, own = np.exp2((own & 63) / -2.0), own >> 6 & 1, own >> 7
-        order = np.argsort(keys)
-        pairs = _grouped(keys[order])                      # a context and a next token
-        times = np.add.reduceat(own[order], pairs)
-        states = _grouped(keys[order][pairs] >> U(TOKEN_BITS))     # a context
-        size = np.diff(np.append(states, len(pairs)))
-        visits = np.add.reduceat(times, states)
-        kinds = np.add.reduceat((times > 0).astype(np.int64), states)
-        likely = root[order][pairs]
-        here = (np.maximum(times - DISCOUNT, 0) + DISCOUNT * np.repeat(kinds, size) * likely) / np.maximum(np.repeat(visits, size), 1)
-        gain = times * np.log(np.maximum(here, 1e-300) / likely)
-        worth = (gain > np.log(1e6)) | (frequent[order][pairs] > 0)      # naming a next token takes about 20 bits
-        stays = np.repeat(np.logical_or.reduceat(worth, states), size)
-        of = np.empty(len(keys), np.int64)
-        of[order] = np.repeat(np.arange(len(pairs)), np.diff(np.append(pairs, len(keys))))
-        visits, kinds = np.repeat(visits, size), np.repeat(kinds, size)
-        rows, low = [], 0
-        for bucket, block, part in zip(table["bucket"].to_pylist(), table["block"].to_pylist(), parts):
-            mine = of[low:low + len(part)]
-            low += len(part)
-            keep = np.flatnonzero(stays[mine])             # places in the block's message
-            if len(keep):
-                rows.append((-1 - bucket, block, squeezed(np.diff(keep, prepend=0) << 32 | kinds[mine[keep]], 8),
-                             squeezed(times[mine[keep]] << 32 | visits[mine[keep]], 8)))
-        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SCHEMA)], schema=SCHEMA) if rows \
-            else SCHEMA.empty_table()
+        block = _Tokens(in_order(table), count)
+        ends, runs = block.longer()
+        return send(table["block"][0].as_py(), runs, runs.total(block.trains[ends]), 0)
+
+    def longer_runs(size: int):
+        def send_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
+            block = _Tokens(in_order(table), count)
+            block.learn(_by_size(answers), size - 1)
+            ends, runs = block.longer()
+            return send(table["block"][0].as_py(), runs, runs.total(block.trains[ends]), block.spare)
+        return send_runs
+
+    def divergent(table: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Tokens(in_order(table), count)
+        block.learn(_by_size(answers), LONGEST + 1)
+        at, runs = block.states()
+        own = [(block.diverges(size, total) & block.trains)[here] for size, here in enumerate(at, 1)]
+        return send(table["block"][0].as_py(), runs, runs.total(np.concatenate(own)), block.spare)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = in_order(table)
-        block = _Tokens(table)
-        buckets = answers["bucket"].to_numpy()
-        counts, root, at, frequent, order, starts, keys = asked(block, answers.filter(pa.array(buckets >= 0)))
-        base, best = np.log10(root)[block.which], root[block.which]
-        states = answers.filter(pa.array(buckets < 0))
-        if states.num_rows:
-            first = np.searchsorted(_buckets(keys, count), -1 - states["bucket"].to_numpy())      # of each bucket's keys
-            places = [opened(k, 8).astype(np.int64) for k in states["keys"].to_pylist()]
-            hit = np.concatenate([a + np.cumsum(p >> 32) for a, p in zip(first, places)])
-            found = np.concatenate([opened(m, 8) for m in states["more"].to_pylist()]).astype(np.int64)
-            known = np.full(len(keys), -1)
-            known[hit] = np.arange(len(hit))
-            state = np.empty(len(order), np.int64)
-            state[order] = np.repeat(known, np.diff(np.append(starts, len(order))))
-            kinds, times, visits = np.concatenate(places) & 0xFFFFFFFF, found >> 32, found & 0xFFFFFFFF
-            ends = np.append(np.flatnonzero(np.diff(at) < 0) + 1, len(at))                # of each length of context
-            for low, high in zip([0, *ends], ends):
-                own = np.flatnonzero(state[low:high] >= 0) + low
-                here, of = at[own], state[own]
-                word = counts[block.which[here - 1]]
-                spread = word ** VARIETY
-                best[here] = np.where(frequent[own], (times[of] + spread * best[here]) / (word + spread),
-                                      (np.maximum(times[of] - DISCOUNT, 0) + DISCOUNT * kinds[of] * best[here]) / np.maximum(visits[of], 1))
-        best = np.log10(best)
-        sums = [np.add.reduceat(x, block.first[:-1]) for x in (counts[block.which] > 0, base, best)]
-        n = table.num_rows
+        block, found = _Tokens(table, count), _by_size(answers)
+        taken = _numbers(found.pop(0, []))                   # occurrences of a state before tokens that diverge
+        block.learn(found, LONGEST + 1)
+        at, runs = block.states()
+        root, low = block.root(total, kinds), 0
+        likely = root.copy()
+        for size, here in enumerate(at, 1):
+            own = taken[runs.which[low:low + len(here)]]
+            low += len(here)
+            here, own = here[own > 0], own[own > 0]          # retained states
+            visits, times = block.visits(size)[here], np.where(block.diverges(size, total)[here], block.seen[size][here], 0)
+            likely[here] = (times + (visits - own + LEFT) * likely[here]) / (visits + LEFT)
+        sums = [np.add.reduceat(x, block.first[:-1]) for x in ((block.seen[0] > 0).astype(np.int64), np.log10(root), np.log10(likely))]
         return pa.table({"doc_id": table["doc_id"], "held_out": pa.array(block.held), "n_tokens": pa.array(np.diff(block.first)),
-                         "n_known": pa.array(sums[0].astype(np.int64)),
-                         "train_tokens": pa.array([answers.filter(pa.array(buckets >= 0))["all_tokens"][0].as_py()] * n, pa.int64()),
+                         "n_known": pa.array(sums[0]), "train_tokens": pa.array([total] * table.num_rows, pa.int64()),
                          "base_score": pa.array(sums[1]), "score": pa.array(sums[2])})
 
-    by_block = blocks.groupBy("block")
-    counted = by_block.applyInArrow(words, MESSAGE).groupBy("bucket").applyInArrow(add_up, COUNTS)
-    total = lambda name: counted.agg(F.sum(name)).scalar()
-    counted = counted.select("bucket", "block", "keys", "more", total("tokens").alias("all_tokens"), total("words").alias("all_words"))
-    states = by_block.cogroup(counted.groupBy("block")).applyInArrow(contexts, MESSAGE).groupBy("bucket").applyInArrow(retained, MESSAGE)
-    answers = counted.unionByName(states, allowMissingColumns=True)
-    return by_block.cogroup(answers.groupBy("block")).applyInArrow(score, RESULT)
+    def answered(messages: DataFrame, size: int) -> DataFrame:
+        return materialize(messages.groupBy("bucket").applyInArrow(add_up(size), ANSWER), f"{path}/{size}")
+
+    answers = answered(by_block.applyInArrow(words, MESSAGE), 1)
+    total, kinds = (n or 0 for n in answers.agg(F.sum("tokens"), F.sum("words")).first())
+    for size in range(2, LONGEST + 2):
+        answers = answers.union(answered(by_block.cogroup(answers.groupBy("block")).applyInArrow(longer_runs(size), MESSAGE), size))
+    answers = answers.union(answered(by_block.cogroup(answers.groupBy("block")).applyInArrow(divergent, MESSAGE), 0))
+    scores = materialize(by_block.cogroup(answers.groupBy("block")).applyInArrow(score, RESULT), f"{path}/scores")
+    texts.unpersist()
+    return scores

@@ -42,9 +42,7 @@ def test_tree_predicts_held_out_texts_better_than_the_root(spark):
     assert (scored.score > scored.base_score - 0.01 * scored.n_tokens).mean() > 0.95
 
 
-@pytest.mark.parametrize("frequent", [100_000, 100])
-def test_a_common_word_predicts_the_next_one_after_unseen_words(spark, monkeypatch, frequent):
-    monkeypatch.setattr(text_model, "FREQUENT", frequent)
+def test_a_common_word_predicts_the_next_one_after_unseen_words(spark):
     draw = random.Random(1)
     pair = lambda k: f"w{draw.randint(0, 10**6)} salt{k} pepper{k}"                                  # made-up words
     rows = [(i, " ".join(pair(draw.randrange(20)) for _ in range(10)), 0, "") for i in range(300)]
@@ -52,5 +50,42 @@ def test_a_common_word_predicts_the_next_one_after_unseen_words(spark, monkeypat
     assert found and all(r.score > r.base_score + 10 for r in found)
 
 
+def tree_scores(rows):
+    """Scores of a tree that counts every run of up to five tokens in plain Python."""
+    texts = [(zlib.crc32(str(d).encode()) % 10 == 0 and d is not None, tokens(text)) for d, text, *_ in rows]
+    counts = Counter(tuple(t[i:i + n]) for held, t in texts if not held for n in range(1, 6) for i in range(len(t) - n + 1))
+    total = sum(n for run, n in counts.items() if len(run) == 1)
+    kinds = sum(len(run) == 1 for run in counts)
+
+    def diverges(state, token):
+        times, before = counts[*state, token], counts[*state[1:], token]
+        wider = counts[state[1:]] if len(state) > 1 else total
+        return times > 1 and times * math.log(times / counts[state] * wider / before) > math.log(total)
+
+    taken = Counter()
+    for run, n in counts.items():
+        if len(run) > 1 and diverges(run[:-1], run[-1]):
+            taken[run[:-1]] += n
+
+    def likely(before, token):
+        found = (counts[token,] + 0.1) / (total + 0.1 * (kinds + 1))
+        for state in (before[-n:] for n in range(1, len(before) + 1)):
+            if taken[state]:
+                times = counts[*state, token] if diverges(state, token) else 0
+                found = (times + (counts[state] - taken[state] + text_model.LEFT) * found) / (counts[state] + text_model.LEFT)
+        return found
+
+    return [sum(math.log10(likely(tuple(t[max(0, i - 4):i]), t[i])) for i in range(len(t))) for _, t in texts]
+
+
+@pytest.mark.parametrize("block_bytes", [4 << 20, 3000])
+def test_scores_equal_those_of_a_tree_in_plain_python(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(text_model, "BLOCK_BYTES", block_bytes)
+    rows = [*made_up_documents(), (5001, "long " + "ta po mu " * 4000, 0, ""), (5001, "ta po", 0, ""), (None, "ta po mu ta", 0, "")]
+    found = score_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.score for r in found) == pytest.approx(sorted(tree_scores(rows)))
+    assert any(r.score > r.base_score + 5 for r in found)
+
+
 def test_no_documents(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA)).count() == 0
