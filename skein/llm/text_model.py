@@ -43,7 +43,7 @@ def held_out(doc_ids: list) -> np.ndarray:
 
 
 class _Distinct:
-    """Sorted distinct keys of an array, and where each item's key is among them."""
+    """Sorted distinct keys of an array, and numbers that go from items to their keys and back."""
 
     def __init__(self, keys: np.ndarray):
         self.order = np.argsort(keys)
@@ -51,13 +51,17 @@ class _Distinct:
         new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(keys)]
         self.starts = np.flatnonzero(new)
         self.keys = ordered[self.starts]
-        self.which = np.empty(len(keys), np.int64)
-        self.which[self.order] = np.cumsum(new) - 1
 
     def total(self, numbers: np.ndarray) -> np.ndarray:
         """The sum of the items' numbers for every key."""
         return np.add.reduceat(numbers[self.order].astype(np.int64), self.starts) if len(self.keys) else np.zeros(0, np.int64)
 
+    def each(self, numbers: np.ndarray) -> np.ndarray:
+        """For every item the number of its key."""
+        out = np.empty(len(self.order), np.int64)
+        out[self.order] = np.repeat(numbers, np.diff(np.append(self.starts, len(self.order))))
+        return out
+
 
 class _Tokens:
     """Tokens of a block: lower-cased words of each text, then its end."""
@@ -74,6 +78,7 @@ class _Tokens:
         self.trains = np.repeat(~self.held, np.diff(self.first))
         self.spare = _spare_bits(blocks)
         self.seen: list[np.ndarray] = []        # for each length, how often the run that ends at a token is in the training texts
+        self.runs: list[tuple[np.ndarray, _Distinct, np.ndarray]] = []      # for each length, where runs end, their keys and counts
 
     def keys(self, size: int, ends: np.ndarray) -> np.ndarray:
         """Keys of the runs of ``size`` tokens that end at the given ones."""
@@ -94,7 +99,9 @@ class _Tokens:
         for size in range(1, longest + 1):
             ends, runs = self.longer()
             self.seen.append(np.zeros(len(self.tokens), np.int64))
-            self.seen[-1][ends] = _numbers(answers.get(size, []))[runs.which]
+            counts = _numbers(answers.get(size, []))
+            self.seen[-1][ends] = runs.each(counts)
+            self.runs.append((ends, runs, counts))
 
     def root(self, total: int, kinds: int) -> np.ndarray:
         """Every token's probability at the root."""
@@ -114,12 +121,6 @@ class _Tokens:
         out[sure] = gain > math.log(total)
         return out
 
-    def states(self) -> tuple[list[np.ndarray], _Distinct]:
-        """For each length the tokens after a state that occurs twice, and the keys of all those states."""
-        at = [np.flatnonzero(self.visits(size) > 1) for size in range(1, LONGEST + 1)]
-        return at, _Distinct(np.concatenate([self.keys(size, a - 1) >> U(self.spare) << U(self.spare) for size, a in enumerate(at, 1)]))
-
-
 def _spare_bits(blocks: int) -> int:
     """Bits that the key of a run can do without: the others tell 2**18 times as many runs apart as there can be."""
     return max(0, 64 - 38 - blocks.bit_length())
@@ -153,13 +154,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").sortWithinPartitions("block").persist()
     by_block = texts.groupBy("block")
 
-    def send(block: int, runs: _Distinct, numbers: np.ndarray, spare: int) -> pa.Table:
-        bucket = ((runs.keys >> U(32)) * U(buckets) >> U(32)).astype(np.int64)
+    def send(block: int, keys: np.ndarray, numbers: np.ndarray, spare: int, buckets: int = buckets, first: int = 0) -> pa.Table:
+        bucket = ((keys >> U(32)) * U(buckets) >> U(32)).astype(np.int64)
         cuts = np.searchsorted(bucket, np.arange(buckets + 1))
         used = np.flatnonzero(np.diff(cuts))
         part = lambda values, b: values[cuts[b]:cuts[b + 1]]
-        return pa.table([pa.array(used, pa.int32()), pa.array([block] * len(used), pa.int32()),
-                         pa.array([squeezed(np.diff(part(runs.keys, b) >> U(spare), prepend=U(0)), 8) for b in used], pa.binary()),
+        return pa.table([pa.array(used + first, pa.int32()), pa.array([block] * len(used), pa.int32()),
+                         pa.array([squeezed(np.diff(part(keys, b) >> U(spare), prepend=U(0)), 8) for b in used], pa.binary()),
                          pa.array([squeezed(part(numbers, b), 4) for b in used], pa.binary())], schema=SCHEMA)
 
     def add_up(size: int):
@@ -171,42 +172,46 @@ def score_documents(docs: DataFrame) -> DataFrame:
             n, ends = table.num_rows, np.cumsum([len(p) for p in parts])
             once = lambda x: pa.array([int(x)] + [0] * (n - 1), pa.int64())
             return pa.table({"size": pa.array([size] * n, pa.int32()), "bucket": table["bucket"], "block": table["block"],
-                             "numbers": pa.array([squeezed(sums[w], 8) for w in np.split(runs.which, ends[:-1])], pa.binary()),
+                             "numbers": pa.array([squeezed(w, 8) for w in np.split(runs.each(sums), ends[:-1])], pa.binary()),
                              "tokens": once(sums.sum()), "words": once((sums > 0).sum())})
         return answer
 
     def words(table: pa.Table) -> pa.Table:
         block = _Tokens(in_order(table), count)
         ends, runs = block.longer()
-        return send(table["block"][0].as_py(), runs, runs.total(block.trains[ends]), 0)
+        return send(table["block"][0].as_py(), runs.keys, runs.total(block.trains[ends]), 0)
 
     def longer_runs(size: int):
         def send_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
             block = _Tokens(in_order(table), count)
             block.learn(_by_size(answers), size - 1)
             ends, runs = block.longer()
-            return send(table["block"][0].as_py(), runs, runs.total(block.trains[ends]), block.spare)
+            return send(table["block"][0].as_py(), runs.keys, runs.total(block.trains[ends]), block.spare)
         return send_runs
 
     def divergent(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Tokens(in_order(table), count)
         block.learn(_by_size(answers), LONGEST + 1)
-        at, runs = block.states()
-        own = [(block.diverges(size, total) & block.trains)[here] for size, here in enumerate(at, 1)]
-        return send(table["block"][0].as_py(), runs, runs.total(np.concatenate(own)), block.spare)
+        name, few, parts = table["block"][0].as_py(), max(1, buckets // LONGEST), []
+        for size, (ends, runs, counts) in enumerate(block.runs[:LONGEST], 1):
+            here = np.append(block.diverges(size, total) & block.trains, False)[ends + 1]        # after each run
+            often = counts > 1
+            parts.append(send(name, runs.keys[often], runs.total(here)[often], block.spare if size > 1 else 0, few, size * few))
+        return pa.concat_tables(parts)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = in_order(table)
         block, found = _Tokens(table, count), _by_size(answers)
         taken = _numbers(found.pop(0, []))                   # occurrences of a state before tokens that diverge
         block.learn(found, LONGEST + 1)
-        at, runs = block.states()
         root, low = block.root(total, kinds), 0
         likely = root.copy()
-        for size, here in enumerate(at, 1):
-            own = taken[runs.which[low:low + len(here)]]
-            low += len(here)
-            here, own = here[own > 0], own[own > 0]          # retained states
+        for size, (ends, runs, counts) in enumerate(block.runs[:LONGEST], 1):
+            own, often = np.zeros(len(counts), np.int64), np.flatnonzero(counts > 1)
+            own[often] = taken[low:low + len(often)]
+            low += len(often)
+            own = runs.each(own)
+            here, own = ends[own > 0] + 1, own[own > 0]      # tokens after retained states
             visits, times = block.visits(size)[here], np.where(block.diverges(size, total)[here], block.seen[size][here], 0)
             likely[here] = (times + (visits - own + LEFT) * likely[here]) / (visits + LEFT)
         sums = [np.add.reduceat(x, block.first[:-1]) for x in ((block.seen[0] > 0).astype(np.int64), np.log10(root), np.log10(likely))]
