@@ -5,6 +5,10 @@ probability equal to their weighted Jaccard similarity, so documents are looked
 four samples, and those that meet in a band are compared exactly.  Links between similar
 documents are followed to classes.
 
+Pages made from one template can crowd a band although few of them are similar.  A crowd is
+compared with two leaders first.  Where that leaves several classes, its members are looked up
+again by single samples and pairs of them: what only a few pages share tells which belong together.
+
 Samples of a long document each look at a share of its shingles only, at least sixteen of them
 on average, which keeps the work per document constant.  The share depends on the document's
 weight; near a border between two shares a document is looked up under both.
@@ -14,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +28,10 @@ from skein.llm.arrays import BASE, U, mix, slices, span_hashes, text_bytes, wind
 from skein.llm.blocks import MESSAGE, SCHEMA, in_order, received, text_blocks
 
 SHINGLE = 5                     # words
-BANDS, ROWS = 32, 4
-SAMPLES = BANDS * ROWS
+SAMPLES, ROWS = 128, 4          # of a document, and of a band
 SEEN = 16                       # shingles that a sample looks at, at least, on average
 PARTNERS = 2                    # leaders of a band's bucket that every other member is compared with
+FEW = 8                         # texts with a rare sample in common that are all compared with each other
 EMPHASIS = 0.25                 # how much more a shingle of one document weighs than one that all documents have
 COUNTERS, TABLES = 1 << 17, 2   # of the sketch of document frequencies
 CHUNK = 1 << 13                 # counters that travel together
@@ -98,8 +103,8 @@ class _Sets:
         self.weight = times * np.max([w[at] for w, at in zip(weights, _counters(self.keys))], axis=0) if len(self.keys) else np.zeros(0)
         self.total = np.diff(np.concatenate([[0], np.cumsum(self.weight)])[self.borders])
 
-    def bands(self) -> tuple[np.ndarray, np.ndarray]:
-        """Text index and key of every band of every text with words."""
+    def bands(self, *rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """Text index and key of every band of every text with words, for bands of each number of ``rows``."""
         of, keys = [], []
         level = np.floor(np.log2(np.maximum(self.total, 1))).astype(int)
         near = np.floor(np.log2(np.maximum(self.total, 1) / 0.79)).astype(int)      # similar texts may lie one level up
@@ -108,12 +113,14 @@ class _Sets:
             chosen = np.flatnonzero(((level == at) | (near == at)) & (size > 0))
             for low in range(0, len(chosen), 256):
                 part = chosen[low:low + 256]
-                of.append(np.repeat(part, BANDS))
-                keys.append(self._level(part, at).ravel())
+                samples = self._level(part, at)
+                for wide in rows:
+                    of.append(np.repeat(part, SAMPLES // wide))
+                    keys.append(_band_keys(samples, wide, at).ravel())
         return (np.concatenate(of), np.concatenate(keys)) if of else (np.zeros(0, int), np.zeros(0, U))
 
     def _level(self, chosen: np.ndarray, level: int) -> np.ndarray:
-        """Band keys of texts whose samples look at one shingle in ``shares``."""
+        """Samples of texts, each of which looks at one shingle in ``shares``."""
         shares = min(SAMPLES, 1 << max(0, level - SEEN.bit_length() + 1))
         size = np.diff(self.borders)[chosen]
         ends = np.cumsum(size)
@@ -136,11 +143,16 @@ class _Sets:
             first = np.flatnonzero(least == best[sample])
             value = mix(keys[first] ^ mix(step[first].astype(np.int64).view(U)))
             out[sample[first] // shares, turn * shares + sample[first] % shares] = value
-        bands = out.reshape(len(chosen), BANDS, ROWS)
-        total = np.full(bands.shape[:2], level, U) + np.arange(BANDS, dtype=U) * U(64)
-        for row in range(ROWS):
-            total = mix(total * U(BASE) + bands[:, :, row])
-        return total
+        return out
+
+
+def _band_keys(samples: np.ndarray, rows: int, level: int) -> np.ndarray:
+    """One key for every ``rows`` samples in a row."""
+    bands = samples.reshape(len(samples), -1, rows)
+    total = np.full(bands.shape[:2], level, U) + np.arange(bands.shape[1], dtype=U) * U(64)
+    for row in range(rows):
+        total = mix(total * U(BASE) + bands[:, :, row])
+    return total
 
 
 def _similar(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], threshold: float) -> bool:
@@ -181,24 +193,25 @@ def _runs(values: np.ndarray) -> list[int]:
     return [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)] if len(values) else []
 
 
-def similar_pairs(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Links (a, b) between documents of at least ``threshold`` weighted Jaccard similarity.
+def _search(docs: DataFrame, weights, threshold: float, again: bool) -> DataFrame:
+    """Links (a, b) between similar documents and, marked ``crowd``, the members a of each crowded band b.
 
-    Links that add nothing to the classes are left out.  Documents that share a band are compared
-    with the first ``PARTNERS`` members of its bucket, in an order that differs from band to band:
-    a group of any size takes work in proportion to its members, and they are joined through those
-    leaders.  Equal texts stand for each other.
+    Links that add nothing to the classes are left out, and equal texts stand for each other.
+    Documents that share a band are compared with the first ``PARTNERS`` members of its bucket, in
+    an order that differs from band to band.  With ``again``, ``docs`` have the ``class_id`` found so
+    far, and members of different classes are compared if they share a rare sample or pair of samples.
     """
-    ship_package(docs.sparkSession)
-    weights = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
-    blocks, count = text_blocks(docs)
+    blocks, count = text_blocks(docs, others=again)
 
     def sample(table: pa.Table) -> pa.Table:
         table = in_order(table)
         table = table.take(pa.array(np.unique(_firsts(table))))
-        of, keys = _Sets(table["text"], weights.value).bands()
-        data, offsets = text_bytes(table["text"])
-        of_text = span_hashes(data, offsets[:-1], offsets[1:])
+        of, keys = _Sets(table["text"], weights.value).bands(*((1, 2) if again else (ROWS,)))
+        if again:
+            of_text = pc.struct_field(table["row"].combine_chunks(), "class_id").to_numpy().astype(np.int64).view(U)
+        else:
+            data, offsets = text_bytes(table["text"])
+            of_text = span_hashes(data, offsets[:-1], offsets[1:])
         by = np.argsort(keys)
         keys, more = keys[by], np.stack([table["doc_id"].to_numpy()[of], of_text[of].view(np.int64)], 1)[by]
         bucket = ((keys >> U(32)) * U(count) >> U(32)).astype(int)
@@ -218,11 +231,34 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         keys, text, rows = keys[new], text[new], rows[new]
         order = np.lexsort((mix(keys ^ mix(text)), keys))
         keys, rows = keys[order], rows[order]
-        start = np.maximum.accumulate(np.where(np.concatenate([[True], keys[1:] != keys[:-1]]), np.arange(len(keys)), 0))
+        cuts = np.array(_runs(keys))
+        start, size = np.repeat(cuts[:-1], np.diff(cuts)), np.repeat(np.diff(cuts), np.diff(cuts))
         for k in range(PARTNERS):
             member = np.flatnonzero(np.arange(len(keys)) - start > k)
             pairs.append(np.hstack([rows[start[member] + k], rows[member]]))
-        pairs = np.concatenate(pairs)
+        crowd = np.flatnonzero(size > PARTNERS + 1)              # in smaller ones all are compared
+        crowd = crowd[np.argsort(rows[crowd, 0], kind="stable")]
+        members = np.column_stack([rows[crowd, 1], keys[crowd].view(np.int64)])
+        cuts = _runs(rows[crowd, 0])
+        return pa.concat_tables([asking(np.concatenate(pairs)), _messages(
+            [(0, int(rows[crowd[a], 0]), b"", members[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])])])
+
+    def propose_rare(table: pa.Table) -> pa.Table:
+        """As ``propose``, for members of different classes that share what few texts have."""
+        sizes = [len(k) // 8 for k in table["keys"].to_pylist()]
+        keys, more = received(table), received(table, np.int64, "more").reshape(-1, 2)
+        rows = np.column_stack([np.repeat(table["block"].to_numpy().astype(np.int64), sizes), more[:, 0]])
+        order = np.argsort(keys)
+        keys, rows, group = keys[order], rows[order], more[order, 1]
+        cuts = np.array(_runs(keys))
+        few = np.repeat(np.diff(cuts) <= FEW, np.diff(cuts))
+        pairs = [np.zeros((0, 4), np.int64)]
+        for k in range(1, min(FEW, len(keys))):
+            first = np.flatnonzero(few[:-k] & (keys[k:] == keys[:-k]) & (group[k:] != group[:-k]))
+            pairs.append(np.hstack([rows[first], rows[first + k]]))
+        return asking(np.concatenate(pairs))
+
+    def asking(pairs: np.ndarray) -> pa.Table:
         turn = pairs[:, 1] > pairs[:, 3]                       # the smaller id first, so that a pair of several bands is one
         pairs[turn] = pairs[turn][:, [2, 3, 0, 1]]
         pairs = np.unique(pairs[pairs[:, 1] != pairs[:, 3]], axis=0)
@@ -242,13 +278,15 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     def lead(table: pa.Table, asked: pa.Table) -> pa.Table:
         """To the block of each pair's second document: the first one's set, and the second ones."""
         pairs = np.unique(received(asked, np.int64).reshape(-1, 3)[:, [1, 0, 2]], axis=0)
+        crowds = [(0, int(b), b"", m) for b, m in zip(asked["block"].to_pylist(), asked["more"].to_pylist()) if m]
         sets = chosen(in_order(table), pairs[:, 1]) if len(pairs) else {}
         cuts = _runs(np.cumsum(np.append(0, (pairs[1:, :2] != pairs[:-1, :2]).any(1)))) if len(pairs) else []
-        return _messages([(int(pairs[a, 1]), int(pairs[a, 0]), b"".join(x.tobytes() for x in sets[int(pairs[a, 1])]), pairs[a:b, 2].tobytes())
-                          for a, b in zip(cuts, cuts[1:])], LEADS)
+        return _messages(crowds + [(int(pairs[a, 1]), int(pairs[a, 0]), b"".join(x.tobytes() for x in sets[int(pairs[a, 1])]), pairs[a:b, 2].tobytes())
+                                   for a, b in zip(cuts, cuts[1:])], LEADS)
 
     def compare(table: pa.Table, leads: pa.Table) -> pa.Table:
-        table = in_order(table)
+        table, told = in_order(table), pc.equal(pc.binary_length(leads["keys"]), 0)
+        crowds, leads = received(leads.filter(told), np.int64, "more").reshape(-1, 2), leads.filter(pc.invert(told))
         ids, first, groups = table["doc_id"].to_numpy(), _firsts(table), _Groups()
         worded = table["text"].to_numpy() != ""
         links = [(int(ids[a]), int(ids[b])) for b, a in enumerate(first) if ids[a] != ids[b] and worded[b]]
@@ -262,25 +300,28 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 if groups.top(leader) != groups.top(member) and _similar(one, sets[member], threshold):
                     groups.join(leader, member)
                     links.append((leader, member))
-        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+        found = np.concatenate([np.array(links, np.int64).reshape(-1, 2), crowds])
+        return pa.table({"a": found[:, 0], "b": found[:, 1], "crowd": np.arange(len(found)) >= len(links)})
 
     by_block = blocks.groupBy("block")
-    asked = by_block.applyInArrow(sample, MESSAGE).groupBy("bucket").applyInArrow(propose, MESSAGE)
+    asked = by_block.applyInArrow(sample, MESSAGE).groupBy("bucket").applyInArrow(propose_rare if again else propose, MESSAGE)
     leads = by_block.cogroup(asked.groupBy("block")).applyInArrow(lead, MESSAGE.replace("bucket int", "bucket long"))
-    return by_block.cogroup(leads.groupBy("block")).applyInArrow(compare, "a long, b long")
+    return by_block.cogroup(leads.groupBy("block")).applyInArrow(compare, "a long, b long, crowd boolean")
 
 
 def classes(links: DataFrame) -> DataFrame:
     """The class of every linked document, (doc_id, class_id): all that links connect, named by one member.
 
-    Each step points every document to its lowest neighbour and goes on with the links between
-    those, of which few are left after a handful of steps.
+    Each step points every document to its first neighbour, in an order drawn anew, and goes on with
+    the links between those.  Chains of any length shrink by a constant share in every step.
     """
     path, steps = work_dir(links.sparkSession, "classes"), []
-    links = materialize(links, f"{path}/links")
+    links = materialize(links.select("a", "b"), f"{path}/links")
     while not links.isEmpty():
+        place = lambda end: F.struct(F.xxhash64(F.lit(len(steps)), end).alias("draw"), F.col(end).alias("id"))
         both = links.union(links.select("b", "a"))
-        lowest = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), f"{path}/step-{len(steps)}")
+        lowest = both.groupBy("a").agg(F.min(place("b")).alias("near")).select("a", F.least(place("a"), "near")["id"].alias("low"))
+        lowest = materialize(lowest, f"{path}/step-{len(steps)}")
         steps.append(lowest)
         for end in ("a", "b"):
             links = links.join(lowest.select(F.col("a").alias(end), "low"), end).drop(end).withColumnRenamed("low", f"{end}_")
@@ -294,9 +335,46 @@ def classes(links: DataFrame) -> DataFrame:
     return found
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents with a key that is never null: the id or, without one, a hash of the text."""
-    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+def similar_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The class of every document with a similar one, (doc_id, class_id); ids are neither null nor repeated."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    weights, path = spark.sparkContext.broadcast(shingle_frequencies(docs)), work_dir(spark, "near-duplicates")
+    found = materialize(_search(docs, weights, threshold, again=False), f"{path}/first")
+    links = found.filter("not crowd").select("a", "b")
+    first = materialize(classes(links), f"{path}/classes")
+    crowds = (found.filter("crowd").select(F.col("a").alias("doc_id"), F.col("b").alias("band")).join(first, "doc_id", "left")
+              .select("doc_id", "band", F.coalesce("class_id", "doc_id").alias("class_id")))
+    mixed = crowds.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low != high")
+    open_ = materialize(crowds.join(mixed, "band", "left_semi").select("doc_id", "class_id").distinct(), f"{path}/open")
+    if open_.isEmpty():
+        return first
+    more = _search(docs.join(open_, "doc_id"), weights, threshold, again=True).filter("not crowd").select("a", "b")
+    # classes found before count as links of their members
+    return classes(first.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).union(more))
+
+
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, longer where a column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a key that is never null, and its name.
+
+    The key is the id.  Without one, and where different texts share an id, it is a hash of both.
+    """
+    key, shared = _free(docs, "key"), _free(docs, "shared")
+    text = F.xxhash64("text")
+    ids = (docs.groupBy(F.col("doc_id").cast("long").alias(shared)).agg(F.min(text).alias("low"), F.max(text).alias("high"))
+           .filter(f"`{shared}` is not null and low != high").select(shared))
+    # written first: Spark then knows its size, and copies it to the executors only if it is small
+    ids = materialize(ids, work_dir(docs.sparkSession, "shared-ids"))
+    own = F.when(F.col(shared).isNull(), F.col("doc_id").cast("long"))
+    return docs.join(ids, F.col("doc_id").cast("long") == F.col(shared), "left").withColumn(key, F.coalesce(own, F.xxhash64("doc_id", "text"))).drop(shared), key
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -304,21 +382,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Documents are in one class if links of at least ``threshold`` similarity connect them; one
     without any is a class of its own.  ``class_id`` is the id of a member.  Null and empty texts are
-    never linked; rows that repeat an id count as one document; rows without an id are told
-    apart by their text, and their class is named by its hash.  Other columns are ignored.
+    never linked; rows that repeat an id and its text count as one document.  Rows without an id,
+    and different texts under one id, are told apart by their text; a hash stands for their id in
+    ``class_id``.  Other columns are ignored.
     """
-    keyed = _keyed(docs.select("doc_id", "text"))
-    found = classes(similar_pairs(keyed.select(F.col("_key").alias("doc_id"), "text"), threshold))
-    return (keyed.select("doc_id", "_key").join(found.withColumnRenamed("doc_id", "_key"), "_key", "left")
-            .select("doc_id", F.coalesce("class_id", "_key").alias("class_id")))
+    keyed, key = _keyed(docs.select("doc_id", "text"))
+    found = similar_classes(keyed.select(F.col(key).alias("doc_id"), "text"), threshold)
+    return (keyed.select("doc_id", key).join(found.withColumnRenamed("doc_id", key), key, "left")
+            .select("doc_id", F.coalesce("class_id", key).alias("class_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class of ``near_duplicates`` and one row for each id."""
-    keyed = _keyed(docs)
-    found = classes(similar_pairs(keyed.select(F.col("_key").alias("doc_id"), "text"), threshold))
-    copies = found.filter("doc_id != class_id").select(F.col("doc_id").alias("_key"))
-    return keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key"]).select(docs.columns)
+    """``docs`` with one document of each class of ``near_duplicates``, once if its id and text repeat."""
+    keyed, key = _keyed(docs)
+    found = similar_classes(keyed.select(F.col(key).alias("doc_id"), "text"), threshold)
+    copies = found.filter("doc_id != class_id").select(F.col("doc_id").alias(key))
+    return keyed.join(copies, key, "left_anti").dropDuplicates([key]).select(docs.columns)
 
 
 LEADS = SCHEMA.set(0, pa.field("bucket", pa.int64()))       # there the first document's id

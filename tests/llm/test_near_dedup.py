@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from skein.llm.near_dedup import EMPHASIS, drop_near_duplicates, near_duplicates
+from skein.llm.near_dedup import EMPHASIS, classes, drop_near_duplicates, near_duplicates
 from tests.llm.rows import SCHEMA
 
 
@@ -68,3 +68,36 @@ def test_one_document_of_each_class_stays(spark):
 @pytest.mark.parametrize("job", [near_duplicates, drop_near_duplicates])
 def test_no_rows(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_similar_pages_among_many_of_one_template(spark):
+    """Made-up pages share 85 % of their words; each of 150 pairs shares a part of the rest."""
+    draw, rows = random.Random(8), []
+    template = [f"t{i}" for i in range(340)]
+    own = lambda n: [f"p{draw.randrange(10**9)}" for _ in range(n)]
+    for i in range(150):
+        both = own(26)
+        rows += [(2 * i, " ".join(template + both + own(34)), 0, ""), (2 * i + 1, " ".join(template + both + own(34)), 0, "")]
+    rows += [(1000 + i, " ".join(template + own(60)), 0, "") for i in range(900)]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()}
+    assert sum(found[2 * i] == found[2 * i + 1] for i in range(150)) >= 149
+    assert len(set(found.values())) >= 1200 - 151
+
+
+def test_long_chains_take_few_steps(spark, monkeypatch):
+    from skein.llm import near_dedup
+    steps, write = [], near_dedup.materialize
+    monkeypatch.setattr(near_dedup, "materialize", lambda df, path: steps.append(path) or write(df, path))
+    found = classes(spark.range(1000).selectExpr("id as a", "id + 1 as b")).collect()
+    assert len(found) == 1001 and len({r.class_id for r in found}) == 1
+    assert len(steps) < 40                                                # two for each step
+
+
+def test_different_texts_under_one_id_and_clashing_names(spark):
+    text = " ".join(f"t{i}" for i in range(30))                           # made-up words
+    rows = [(1, text, 5, "a"), (1, "quite another text", 6, "b"), (2, text, 7, "c"), (2, text, 7, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int, Shared string")
+    found = drop_near_duplicates(docs)
+    assert found.columns == docs.columns
+    kept = sorted((r.text, r.key) for r in found.collect())
+    assert kept in ([("quite another text", 6), (text, 5)], [("quite another text", 6), (text, 7)])
