@@ -201,4 +201,4 @@ def rate_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -
 def drop_poor_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that the rules keep, after a fit on ``labels``; see ``rate_quality``."""
     rating = quality_rating(docs, fit_quality_model(docs, labels), threshold)
-    return docs.withColumn("_rating", rating).filter("_rating.kept").select(docs.columns)
+    return docs.filter(rating["kept"])
