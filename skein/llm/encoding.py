@@ -3,14 +3,15 @@
 A single space between two visible ASCII characters (or letters of most alphabets) always
 starts a new pre-token, in tokenizers that split before words and in those that drop white
 space.  So a text's ids are those of its pieces cut at such spaces, one after the other,
-and a piece that was seen before needs no second encoding.
+and a piece that was seen before needs no second encoding.  New pieces are encoded many at a
+time, with a rare word of the vocabulary between them that tells where each one's ids end.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from skein.llm.arrays import text_bytes
 
 REMEMBERED = 1_000_000          # pieces kept by a Python worker; rarer ones are encoded again
+TOGETHER = 256                  # new pieces in one string
 
 
 class _Known:
@@ -36,7 +38,56 @@ def _tokenizer(path: str, content: bytes):
 
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True      # their strings in a text are ordinary text
-    return tokenizer, _Known()
+    return tokenizer, _marker(tokenizer), _Known()
+
+
+def _marker(tokenizer) -> tuple[str, int]:
+    """A space and a word with an id of its own, and that id; the last words of a vocabulary are the rarest."""
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    for number in range(tokenizer.get_vocab_size() - 1, -1, -1):
+        letters = re.search("[A-Za-z]+", tokenizer.decode([number]))       # without a mark for the end of a word
+        word = f" {letters[0]}" if letters else ""
+        if word and ids(f" a{word} a") == [*ids(" a"), number, *ids(" a")]:
+            return word, number
+    raise ValueError("the tokenizer has no id for any whole word")
+
+
+def _wide(lead: np.ndarray) -> np.ndarray:
+    """Lead bytes of white space beyond ASCII."""
+    return (lead == 0xC2) | ((lead >= 0xE1) & (lead <= 0xE3))
+
+
+def _joinable(pieces: pa.Array) -> np.ndarray:
+    """Whether a piece starts with a single space before a visible character and ends with one."""
+    data, offsets = text_bytes(pieces)
+    data, start, end = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(2, np.uint8)]), offsets[:-1] + 3, offsets[1:] + 3
+    after, last = data[start + 1], data[end - 1]
+    return ((end - start > 1) & (data[start] == 32) & (after > 32) & ~_wide(after)
+            & (last > 32) & ((last < 128) | ~(_wide(data[end - 2]) | _wide(data[end - 3]))))
+
+
+def _encode_pieces(tokenizer, marker: tuple[str, int], pieces: pa.Array, joinable: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many ids each piece has, and those ids; the first ``joinable`` pieces are encoded together."""
+    word, number = marker
+    sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+
+    def alone(part: pa.Array) -> None:
+        for one in tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False):
+            ids.append(np.array(one.ids, np.uint32))
+            sizes.append(np.array([len(ids[-1])]))
+
+    cuts = np.append(np.arange(0, joinable, TOGETHER), joinable).astype(np.int32)
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts), pieces[:joinable]), pa.scalar(word, pieces.type)).to_pylist()
+    for low, high, one in zip(cuts.tolist(), cuts[1:].tolist(), tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+        found = np.array(one.ids, np.uint32)
+        marks = np.flatnonzero(found == number)
+        if len(marks) == high - low - 1:
+            sizes.append(np.diff(np.concatenate([[-1], marks, [len(found)]])) - 1)
+            ids.append(found[found != number])
+        else:                                    # a piece holds the word itself
+            alone(pieces[low:high])
+    alone(pieces[joinable:])
+    return np.concatenate(sizes), np.concatenate(ids)
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -46,8 +97,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero(data == 32)
     spaces = spaces[(spaces > 2) & (spaces < len(data) - 1)]
     before, after = data[spaces - 1], data[spaces + 1]
-    wide = lambda b: (b == 0xC2) | ((b >= 0xE1) & (b <= 0xE3))      # lead bytes of other white space
-    sure = (before > 32) & (after > 32) & ~wide(after) & ((before < 128) | ~(wide(data[spaces - 2]) | wide(data[spaces - 3])))
+    sure = (before > 32) & (after > 32) & ~_wide(after) & ((before < 128) | ~(_wide(data[spaces - 2]) | _wide(data[spaces - 3])))
     marks = np.zeros(len(data) + 1, bool)
     marks[spaces[sure]] = marks[offsets] = True
     return np.flatnonzero(marks[:-1])
@@ -58,7 +108,7 @@ def encode(path: str, content: bytes, texts) -> tuple[np.ndarray, np.ndarray]:
 
     ``content`` is the tokenizer file; ``path`` only names it.  Nulls count as empty texts.
     """
-    tokenizer, known = _tokenizer(path, content)
+    tokenizer, marker, known = _tokenizer(path, content)
     data, offsets = text_bytes(texts)
     starts = piece_starts(data, offsets)
     if not len(starts):
@@ -68,11 +118,12 @@ def encode(path: str, content: bytes, texts) -> tuple[np.ndarray, np.ndarray]:
     pieces = pieces.dictionary_encode()
     slot = pc.fill_null(pc.index_in(pieces.dictionary, value_set=known.pieces), -1).to_numpy(zero_copy_only=False).copy()
     new = np.flatnonzero(slot < 0)
+    joinable = _joinable(pieces.dictionary.take(pa.array(new)))
+    new = np.concatenate([new[joinable], new[~joinable]])
     slot[new] = len(known.pieces) + np.arange(len(new))
     fresh = pieces.dictionary.take(pa.array(new))
-    found = [e.ids for e in tokenizer.encode_batch_fast(fresh.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
-    sizes = np.concatenate([known.sizes, np.fromiter(map(len, found), np.int64, len(found))])
-    table = np.concatenate([known.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+    sizes, table = _encode_pieces(tokenizer, marker, fresh.cast(pa.large_string()), int(joinable.sum()))
+    sizes, table = np.concatenate([known.sizes, sizes]), np.concatenate([known.ids, table])
     first = np.cumsum(sizes) - sizes
     if len(new) and (room := REMEMBERED - len(known.pieces)) > 0:
         known.pieces = pa.concat_arrays([known.pieces, fresh[:room]])

@@ -3,9 +3,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from skein.llm.encoding import _marker, encode, load_file
 from skein.llm.token_files import Codes, read_tokens, to_codes, write_tokens
 from tests.llm.rows import SCHEMA, made_up_documents
 
@@ -22,6 +24,21 @@ def test_codes_give_back_every_id(n, top):
         assert (codes.range(i, min(n, i + 700)) == ids[i:i + 700]).all()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_encoded_together_give_the_ids_of_whole_texts(name):
+    """Odd spacing, repeats, and the very words that part the pieces (all made up)."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    content = load_file(None, path)
+    word = _marker(tokenizer := Tokenizer.from_file(path))[0]
+    tokenizer.encode_special_tokens = True
+    texts = [r[1] for r in made_up_documents(400)] + [f"x{word} y{word}", word, word.strip(), f"{word}{word}\n", " a\u00a0b \u3000 c é  x",
+                                                       "<|endoftext|> it's e\u0301 \u4e2d\u6587 ok"]
+    for _ in range(2):                                   # the second time, all pieces are known
+        ids, borders = encode(path, content, pa.array(texts))
+        for text, low, high in zip(texts, borders, borders[1:]):
+            assert ids[low:high].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_files_give_back_every_document(spark, scratch):
     rows = made_up_documents()
     write_tokens(spark.createDataFrame(rows, SCHEMA).repartition(4), TOKENIZER, scratch + "/tokens", 2)
