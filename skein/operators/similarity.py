@@ -1,9 +1,10 @@
 """Joins of vector tables on cosine distance.
 
 Rows whose vectors point the same way (copies and positive multiples) are looked up once, as one
-direction.  Directions meet through the buckets of a ``CandidateIndex``; what meets there is an id and
-a sketch of a few hundred signs, and only pairs whose sketches differ in few places go on.  The vectors
-join last, and every pair of rows is then tested with the exact distance.
+direction.  Directions meet through the buckets of a ``CandidateIndex``, where they are compared in
+a rounded form that takes few bytes: whole numbers from -127 to 127, or a few hundred signs if the
+vectors are long.  The rows of the pairs that may be near join last, and every pair of rows is then
+tested with the exact distance.
 
 A direction that very many rows share is dealt into chunks, and each chunk of one table meets each
 chunk of the other in a task of its own.  The work behind the index is in proportion to the result.
@@ -15,14 +16,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.context import materialize, ship_package, work_dir
 from skein.functions import vectors as V
+from skein.operators.buckets import bits_for, in_buckets, record
 from skein.operators.lsh import CandidateIndex, RandomHyperplaneLSHModel
 
-WORDS = 4                   # 64-bit words of a sketch
+WORDS = 4                   # 64-bit words that a direction takes at most
+SCALE = 127                 # of rounded unit vectors
+BUCKET_ROWS = 1000          # directions that one is compared with in each table
+BLOCK = 1000                # directions of a bucket that are compared with as many others at a time
 CHUNK = 2000                # rows of one direction that a task takes from each table
 DIGITS = 12                 # decimal places to which unit vectors are compared
 
@@ -38,28 +43,57 @@ def most_differing(planes: int, angle: float, miss: float = 1e-12) -> int:
     return next((k - 1 for k in range(int(planes * share) + 1, planes) if bound(k) >= -math.log(miss)), planes)
 
 
-def _sketch(vectors: Column, dim: int) -> Column:
-    """The signs of a vector on ``64 * WORDS`` random planes, packed into 64-bit words."""
+def _rounded(dim: int, threshold: float, miss: float):
+    """How directions travel: the kind of record, its encoder and decoder, and the least product of near ones."""
+    if dim <= 8 * WORDS:
+        off = math.sqrt(dim) / 2 / SCALE            # most that rounding moves a unit vector
+        return record("i1", dim), lambda x: np.rint(x * SCALE).astype(np.int8), \
+            lambda x: x.astype(np.float32), (1 - threshold - off * (2 + off)) * SCALE ** 2
     planes = np.random.default_rng(2).standard_normal((dim, 64 * WORDS))
+    return record("u1", 8 * WORDS), lambda x: np.packbits(x @ planes > 0, axis=1), \
+        lambda x: np.unpackbits(x, axis=1).astype(np.float32) * 2 - 1, \
+        64 * WORDS - 2 * most_differing(64 * WORDS, math.acos(1 - threshold), miss)
 
-    @F.arrow_udf("array<long>")
-    def signs(column: pa.Array) -> pa.Array:
-        x = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
-        packed = np.packbits(x @ planes > 0, axis=1).view(np.int64)
-        return pa.ListArray.from_arrays(np.arange(0, packed.size + 1, WORDS, dtype=np.int32), packed.ravel())
 
-    return signs(vectors)
+def _meeting(directions: DataFrame, rows: int, dim: int, threshold: float, miss: float, two_sided: bool) -> DataFrame:
+    """Pairs (name_a, name_b) of ``directions`` (name, mark, vector) that may be nearer than ``threshold``.
+
+    With ``two_sided``, a is marked 0 and b 1; otherwise each pair of different names comes in one order.
+    """
+    index = CandidateIndex.for_threshold(dim, threshold, bits_for(directions, rows, BUCKET_ROWS), miss)
+    kind, encode, decode, least = _rounded(dim, threshold, miss)
+
+    def near(buckets) -> pa.Table:
+        found = [np.zeros((0, 2), np.int64)]
+        for bucket in buckets:
+            x, name, side = decode(bucket["vector"]), bucket["name"], bucket["mark"]
+            left = np.flatnonzero(side == 0)
+            right = np.flatnonzero(side == 1) if two_sided else left
+            for i in range(0, len(left), BLOCK):
+                for j in range(0 if two_sided else i, len(right), BLOCK):
+                    a, b = left[i:i + BLOCK], right[j:j + BLOCK]
+                    at = np.flatnonzero(x[a] @ x[b].T >= least)
+                    found.append(np.column_stack([name[a[at // len(b)]], name[b[at % len(b)]]]))
+        pairs = np.concatenate(found)
+        if not two_sided:
+            pairs = np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1)
+        pairs = np.unique(pairs, axis=0)
+        return pa.table({"name_a": pairs[:, 0], "name_b": pairs[:, 1]})
+
+    return in_buckets(directions, index, rows, kind, encode, near, "name_a long, name_b long").distinct()
 
 
 def _directed(table: DataFrame, model: RandomHyperplaneLSHModel, id_col: str, vec_col: str) -> DataFrame:
-    """(id, v, norm, hashes, direction, chunk) for every row but zero vectors, which are 1 apart from all others."""
+    """(id, v, norm, hashes, name, chunks, chunk) for every row but zero vectors, which are 1 apart from all others.
+
+    ``name`` is a hash of the row's direction.
+    """
     rows = table.select(F.col(id_col).alias("id"), V.as_array(table, vec_col).alias("v")).withColumn("norm", V.norm("v", model.dim)).where("norm > 0")
     unit = F.transform("v", lambda x: F.round(x / F.col("norm"), DIGITS) + F.lit(0.0))          # no negative zeros
-    rows = rows.select("*", model.hash_column("v").alias("hashes"), F.struct(
-        F.xxhash64(unit).alias("a"), F.xxhash64(F.lit(1), unit).alias("b")).alias("direction"))
-    crowds = rows.groupBy("direction").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")).where("chunks > 1")
-    return rows.join(crowds, "direction", "left").select(
-        "id", "v", "norm", "hashes", "direction", F.coalesce("chunks", F.lit(1)).alias("chunks")).withColumn(
+    rows = rows.select("*", model.hash_column("v").alias("hashes"), F.xxhash64(unit).alias("name"))
+    crowds = rows.groupBy("name").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")).where("chunks > 1")
+    return rows.join(crowds, "name", "left").select(
+        "id", "v", "norm", "hashes", "name", F.coalesce("chunks", F.lit(1)).alias("chunks")).withColumn(
         "chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
 
 
@@ -78,22 +112,25 @@ def similar_pairs(left: DataFrame, right: DataFrame, model: RandomHyperplaneLSHM
     path = work_dir(left.sparkSession, "similarity")
     sides = [materialize(_directed(left, model, id_col, vec_col), f"{path}/a")]
     sides.append(sides[0] if right is left else materialize(_directed(right, model, id_col, vec_col), f"{path}/b"))
-    found = [s.groupBy("direction").agg(F.any_value("v").alias("v"), F.max("chunks").alias("chunks")) for s in sides]
-    rows = max(s.select("direction").distinct().count() for s in (sides[:1] if right is left else sides))
-    index = CandidateIndex.for_threshold(dim, threshold, rows=rows, miss=miss)
-    near = most_differing(64 * WORDS, math.acos(1 - threshold), miss)
-    signs = [f"signs_{i}" for i in range(WORDS)]
-    a, b = (f.select("direction", "chunks", _sketch(F.col("v"), dim).alias("sketch"), index.keys("v").alias("keys"))
-            .select(*[F.get("sketch", F.lit(i)).alias(f"{s}_{n}") for i, s in enumerate(signs)],
-                    F.col("direction").alias(f"direction_{n}"), F.col("chunks").alias(f"chunks_{n}"), F.posexplode("keys").alias("table", "key"))
-            .withColumn("bucket", F.xxhash64("table", "key")).drop("table", "key") for f, n in zip(found, "ab"))
-    differ = sum((F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in signs), F.lit(0))
-    met = a.join(b, "bucket").where(differ <= near).select("direction_a", "direction_b", "chunks_a", "chunks_b").distinct()
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(f"chunks_{n}") - 1)).alias(f"chunk_{n}")
-    met = met.select("direction_a", "direction_b", "chunks_b", every("a")).select("direction_a", "direction_b", "chunk_a", every("b"))
-    a, b = (s.select(*[F.col(c).alias(f"{c}_{n}") for c in ("direction", "chunk", "id", "v", "norm", "hashes")]) for s, n in zip(sides, "ab"))
+    # Directions with one name are few or none, and each is looked up under it.
+    unit = F.transform("v", lambda x: F.round(x / F.col("norm"), DIGITS) + F.lit(0.0))
+    found = [s.select("name", "chunks", unit.alias("vector")).dropDuplicates(["name", "vector"]) for s in sides]
+    same = right is left
+    marked = found[0].withColumn("mark", F.lit(0))
+    if not same:
+        marked = marked.union(found[1].withColumn("mark", F.lit(1)))
+    marked = materialize(marked, f"{path}/directions")
+    met = _meeting(marked, marked.count(), dim, threshold, miss, not same)
+    if same:
+        met = met.union(met.select("name_b", "name_a")).union(marked.select("name", "name").distinct())
+    met = materialize(met, f"{path}/met")
+    for n, mark in ("a", 0), ("b", 0 if same else 1):
+        crowds = marked.where((F.col("mark") == mark) & (F.col("chunks") > 1)).select(F.col("name").alias(f"name_{n}"), "chunks").distinct()
+        met = met.join(crowds, f"name_{n}", "left").select(
+            "*", F.explode(F.sequence(F.lit(0), F.coalesce("chunks", F.lit(1)) - 1)).alias(f"chunk_{n}")).drop("chunks")
+    a, b = (s.select(*[F.col(c).alias(f"{c}_{n}") for c in ("name", "chunk", "id", "v", "norm", "hashes")]) for s, n in zip(sides, "ab"))
     distance = V.cosine_distance_from(V.dot("v_a", "v_b", dim), F.col("norm_a"), F.col("norm_b"))
-    return (met.join(a, ["direction_a", "chunk_a"]).join(b, ["direction_b", "chunk_b"])
+    return (met.join(a, ["name_a", "chunk_a"]).join(b, ["name_b", "chunk_b"])
             .select("id_a", "id_b", distance.alias(dist_col), V.any_table_agrees("hashes_a", "hashes_b", len(model.planes)).alias("agree"))
             .where(F.col(dist_col) < threshold))
 

@@ -5,7 +5,8 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from skein.operators import similarity
-from skein.operators.lsh import RandomHyperplaneLSH
+from skein.operators.buckets import bits_for
+from skein.operators.lsh import CandidateIndex, RandomHyperplaneLSH
 from skein.operators.similarity import most_differing, similar_pairs, similarity_join
 
 
@@ -51,3 +52,25 @@ def test_sketch_bound():
     assert most_differing(256, np.arccos(0.95)) < 80
     with pytest.raises(ValueError):
         similar_pairs(None, None, None, 1.5, "id", "v")
+
+
+def test_long_vectors(spark):
+    draw = np.random.default_rng(4)                                       # made-up vectors of 60 values, in pairs
+    x = np.repeat(draw.standard_normal((40, 60)), 2, axis=0) + 0.05 * draw.standard_normal((80, 60))
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "id long, v array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    found = similar_pairs(table, table, RandomHyperplaneLSH(inputCol="v").fit(table), 0.05, "id", "v")
+    assert {(r.id_a, r.id_b) for r in found.collect()} == set(zip(*(i.tolist() for i in np.nonzero(1 - unit @ unit.T < 0.05))))
+
+
+def test_large_tables_need_few_copies_of_each_vector(spark):
+    x = np.random.default_rng(6).standard_normal((1000, 16))               # made-up vectors
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "name long, vector array<double>")
+    assert CandidateIndex.for_threshold(16, 0.05, bits_for(vectors, 10**6, similarity.BUCKET_ROWS)).tables < 100
+
+
+def test_crowded_directions_get_more_bits(spark):
+    x = 3 + np.random.default_rng(6).standard_normal((1000, 16))           # made-up vectors in a narrow cone
+    cone = spark.createDataFrame(list(enumerate(x.tolist())), "name long, vector array<double>")
+    around = spark.createDataFrame(list(enumerate((x - 3).tolist())), "name long, vector array<double>")
+    assert bits_for(cone, 10**5, 1000) > bits_for(around, 10**5, 1000) > 6
