@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from skein.operators import similarity
+from skein.operators import knn, similarity
 from skein.operators.buckets import bits_for
 from skein.operators.lsh import CandidateIndex, RandomHyperplaneLSH
 from skein.operators.similarity import most_differing, similar_pairs, similarity_join
@@ -67,6 +67,7 @@ def test_large_tables_need_few_copies_of_each_vector(spark):
     x = np.random.default_rng(6).standard_normal((1000, 16))               # made-up vectors
     vectors = spark.createDataFrame(list(enumerate(x.tolist())), "name long, vector array<double>")
     assert CandidateIndex.for_threshold(16, 0.05, bits_for(vectors, 10**6, similarity.BUCKET_ROWS)).tables < 100
+    assert knn.levels_for(bits_for(vectors, 10**6, knn.BUCKET_ROWS))[0][1] < 40
 
 
 def test_crowded_directions_get_more_bits(spark):
