@@ -26,6 +26,7 @@ CROP = LM.CROP
 GREY = 128
 PLATE_SIZE = (320, 64)
 SCORE_BATCH = 256
+PIXEL_ROWS = 64                 # images whose pixels a task holds at a time
 
 PREPARED = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -46,31 +47,46 @@ def _face_photos(spark: SparkSession, root: str) -> DataFrame:
     return p.where(ok & F.col("path").contains("/faces/"))
 
 
-def prepare_images(photos: DataFrame, size: int = CROP) -> DataFrame:
-    """RGB order, area resize of the shorter side to ``size``, centre crop, C x H x W floats.
-
-    ``pixels`` holds float32 values ``(v/255 - 0.5)/0.5`` in channel-first order.
-    """
-    ship_package(photos.sparkSession)
+def _in_crop_frame(photos: DataFrame, size: int) -> DataFrame:
+    """Photos with their scale and the margins of the centre crop."""
     geo = photos.select(
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), "path", "height", "width",
         "channels", "color", "data")
-    geo = LM.center_crop(LM.scale_min_side(geo, size), size).withColumns(
+    return LM.center_crop(LM.scale_min_side(geo, size), size).withColumns(
         {"new_h": F.col("new_h").cast("int"), "new_w": F.col("new_w").cast("int")})
 
+
+def _crop(r, size: int) -> np.ndarray:
+    """The C x H x W float32 pixels of one photo of ``_in_crop_frame``."""
+    from skein.operators import images as IM
+    img = IM.decode(r.data, r.height, r.width, r.channels, r.color == "BGR")
+    big = np.clip(IM.resize(img, r.new_h, r.new_w), 0.0, 255.0)
+    return IM.normalise_chw(big[r.margin_y:r.margin_y + size, r.margin_x:r.margin_x + size])
+
+
+def image_by_image(photos: DataFrame, make, schema: T.StructType) -> DataFrame:
+    """``make(row)``, a tuple with pixels, for every photo, ``PIXEL_ROWS`` at a time.
+
+    The pixels made from one batch of rows can take many times its size.
+    """
+    names = schema.fieldNames()
+
     def run(batches):
-        from skein.operators import images as IM
         for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                img = IM.decode(r.data, r.height, r.width, r.channels, r.color == "BGR")
-                big = np.clip(IM.resize(img, r.new_h, r.new_w), 0.0, 255.0)
-                crop = big[r.margin_y:r.margin_y + size, r.margin_x:r.margin_x + size]
-                out.append((r.file_name, r.path, r.scale_coef, r.margin_x, r.margin_y, 3, size,
-                            IM.normalise_chw(crop).tobytes()))
-            yield pd.DataFrame(out, columns=PREPARED.fieldNames())
+            for low in range(0, len(pdf), PIXEL_ROWS):
+                yield pd.DataFrame([make(r) for r in pdf.iloc[low:low + PIXEL_ROWS].itertuples(index=False)], columns=names)
 
-    return spread(geo).mapInPandas(run, PREPARED)
+    return spread(photos).mapInPandas(run, schema)
+
+
+def prepare_images(photos: DataFrame, size: int = CROP) -> DataFrame:
+    """RGB order, area resize of the shorter side to ``size``, centre crop, C x H x W floats.
+
+    ``pixels`` holds float32 values ``(v/255 - 0.5)/0.5`` in channel-first order.
+    """
+    ship_package(photos.sparkSession)
+    return image_by_image(_in_crop_frame(photos, size), lambda r: (
+        r.file_name, r.path, r.scale_coef, r.margin_x, r.margin_y, 3, size, _crop(r, size).tobytes()), PREPARED)
 
 
 def image_prepare(spark: SparkSession, root: str) -> DataFrame:
@@ -97,30 +113,23 @@ def image_augment(spark: SparkSession, root: str) -> DataFrame:
     point augmentations, so pixels and points stay aligned; uncovered pixels
     take grey 128.
     """
-    prepared = image_prepare(spark, root)
+    ship_package(spark)
     key = F.col("file_name")
-    drawn = prepared.select(
-        "file_name", "size", "pixels",
-        (D.uniform(key, LM.FLIP_SEED) < 0.5).alias("flipped"),
-        D.uniform_range(key, LM.AFFINE_SEED, -LM.MAX_ANGLE, LM.MAX_ANGLE, 0).alias("angle"),
-        D.uniform_range(key, LM.AFFINE_SEED, *LM.SCALE_RANGE, 1).alias("scale"),
-        D.uniform_int(key, LM.AFFINE_SEED, -LM.MAX_SHIFT, LM.MAX_SHIFT, 2).alias("tx"),
-        D.uniform_int(key, LM.AFFINE_SEED, -LM.MAX_SHIFT, LM.MAX_SHIFT, 3).alias("ty"))
+    drawn = _in_crop_frame(_face_photos(spark, root), CROP).withColumns({
+        "flipped": D.uniform(key, LM.FLIP_SEED) < 0.5,
+        "angle": D.uniform_range(key, LM.AFFINE_SEED, -LM.MAX_ANGLE, LM.MAX_ANGLE, 0),
+        "scale": D.uniform_range(key, LM.AFFINE_SEED, *LM.SCALE_RANGE, 1),
+        "tx": D.uniform_int(key, LM.AFFINE_SEED, -LM.MAX_SHIFT, LM.MAX_SHIFT, 2),
+        "ty": D.uniform_int(key, LM.AFFINE_SEED, -LM.MAX_SHIFT, LM.MAX_SHIFT, 3)})
     border = (GREY / 255.0 - 0.5) / 0.5
 
-    def run(batches):
+    def augment(r):
         from skein.operators import images as IM
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                chw = np.frombuffer(r.pixels, dtype=np.float32).reshape(3, r.size, r.size)
-                warped = IM.affine_warp(chw.transpose(1, 2, 0), r.angle, r.scale, r.tx, r.ty,
-                                        bool(r.flipped), border)
-                out.append((r.file_name, bool(r.flipped), r.angle, r.scale, r.tx, r.ty, r.size,
-                            warped.astype(np.float32).transpose(2, 0, 1).copy().tobytes()))
-            yield pd.DataFrame(out, columns=AUGMENTED.fieldNames())
-
-    return spread(drawn).mapInPandas(run, AUGMENTED)
+        warped = IM.affine_warp(_crop(r, CROP).transpose(1, 2, 0), r.angle, r.scale, r.tx, r.ty, bool(r.flipped), border)
+        return (r.file_name, bool(r.flipped), r.angle, r.scale, r.tx, r.ty, CROP,
+                warped.astype(np.float32).transpose(2, 0, 1).copy().tobytes())
+
+    return image_by_image(drawn, augment, AUGMENTED)
 
 
 CROPS = T.StructType([

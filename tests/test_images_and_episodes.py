@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql.types import LongType, StructField, StructType
 
 from skein.operators import images as IM
 from skein.plans import blackjack_jobs as B
@@ -119,3 +121,15 @@ def test_value_network_fits_final_rewards(spark):
         q = np.einsum("ij,ij->i", phi, w[[r["action"] for r in part]])
         target = np.array([r["reward"] / 11 for r in part])
         assert np.mean((q - target) ** 2) < np.mean(target ** 2)
+
+
+def test_pixels_leave_a_task_a_few_images_at_a_time(spark, monkeypatch):
+    sizes = []
+
+    class Rows:                                                           # stands for photos; runs the task here
+        def mapInPandas(self, run, schema):
+            return [sizes.append(len(part)) or part for part in run([pd.DataFrame({"n": range(1000)})])]
+
+    monkeypatch.setattr(IJ, "spread", lambda rows: rows)
+    parts = IJ.image_by_image(Rows(), lambda r: (r.n,), StructType([StructField("n", LongType())]))
+    assert max(sizes) <= IJ.PIXEL_ROWS and pd.concat(parts)["n"].tolist() == list(range(1000))
