@@ -1,24 +1,19 @@
 """Streaming policy values over the blackjack step log.
 
-Steps are grouped by hand (``episode_id``) in ``applyInPandasWithState``.
-The per-hand state holds the hand's distinct steps (a hand is a handful of
-decisions, so the state is small) and the contribution the hand last made to
-its policy's totals.  Whenever a batch changes a hand, the function emits a
-retraction of the old contribution and the new one, so late steps and
-repeated deliveries are handled without re-reading history.  The contribution
-rows go to a file sink (exactly once); the policy values are their sums.
+The stream keeps the distinct steps of each hand (``episode_id``); a hand is a handful of
+decisions, so this is small.  Whenever a batch changes a hand, what the hand now adds to its
+policy's totals is written and replaces what it added before, so late steps and repeated
+deliveries are handled without re-reading history.  The policy values are sums over hands.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from skein.context import ship_package, work_dir
-from skein.streaming.common import run_available, stream_table
+from skein.context import work_dir
+from skein.streaming.common import latest_rows, stream_table
 
 DELTA_SCHEMA = T.StructType([
     T.StructField("policy", T.StringType()),
@@ -26,60 +21,16 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("d_return", T.DoubleType()),
 ])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("step_ids", T.ArrayType(T.LongType())),
-    T.StructField("steps", T.ArrayType(T.IntegerType())),
-    T.StructField("dones", T.ArrayType(T.BooleanType())),
-    T.StructField("rewards", T.ArrayType(T.DoubleType())),
-    T.StructField("policies", T.ArrayType(T.StringType())),
-    T.StructField("counted", T.BooleanType()),
-    T.StructField("counted_policy", T.StringType()),
-    T.StructField("counted_return", T.DoubleType()),
-])
-
-
-def hand_contribution(steps, dones, rewards, policies):
-    """(complete, policy, return) of a hand from its distinct steps."""
-    if not steps:
-        return False, None, 0.0
-    k = max(steps)
-    complete = (sorted(steps) == list(range(k + 1))
-                and sum(bool(d) for d in dones) == 1
-                and bool(dones[steps.index(k)]))
-    policy = policies[steps.index(min(steps))]
-    return complete, policy, float(sum(r for r in rewards if r is not None))
-
 
-def update_hand(key, batches, state):
-    if state.exists:
-        ids, steps, dones, rewards, policies, counted, c_policy, c_return = state.get
-        ids, steps, dones, rewards, policies = (list(ids), list(steps), list(dones),
-                                                list(rewards), list(policies))
-    else:
-        ids, steps, dones, rewards, policies = [], [], [], [], []
-        counted, c_policy, c_return = False, None, 0.0
-    seen = set(ids)
-    for pdf in batches:
-        for sid, st, dn, rw, po in zip(pdf["step_id"], pdf["step"], pdf["done"], pdf["reward"], pdf["policy"]):
-            if int(sid) in seen:
-                continue
-            seen.add(int(sid))
-            ids.append(int(sid))
-            steps.append(int(st))
-            dones.append(bool(dn))
-            rewards.append(float(rw))
-            policies.append(po)
-    complete, policy, ret = hand_contribution(steps, dones, rewards, policies)
-    out = []
-    if counted and not (complete and policy == c_policy and ret == c_return):
-        out.append((c_policy, -1, -c_return))
-    if complete and not (counted and policy == c_policy and ret == c_return):
-        out.append((policy, 1, ret))
-    # Neutral values (not nulls) while a hand is not counted keep the state columns typed.
-    state.update((ids, steps, dones, rewards, policies, complete, policy if complete else "",
-                  ret if complete else 0.0))
-    if out:
-        yield pd.DataFrame(out, columns=["policy", "d_hands", "d_return"])
+def hand_contributions(steps: DataFrame) -> DataFrame:
+    """(episode_id, policy, d_hands, d_return): what each hand adds to its policy; unfinished ones add no hand."""
+    own = F.sort_array(F.collect_set(F.struct("step", "step_id", "done", "reward", "policy")))      # copies are equal
+    complete = ((F.transform("own", lambda s: s["step"]) == F.sequence(F.lit(0), F.size("own") - 1))
+                & (F.size(F.filter("own", lambda s: s["done"])) == 1) & F.element_at("own", -1)["done"])
+    total = F.aggregate("own", F.lit(0.0), lambda sum_, s: sum_ + F.coalesce(s["reward"].cast("double"), F.lit(0.0)))
+    return steps.groupBy("episode_id").agg(own.alias("own")).select(
+        "episode_id", F.get("own", F.lit(0))["policy"].alias("policy"), complete.cast("long").alias("d_hands"),
+        F.when(complete, total).otherwise(0.0).alias("d_return"))
 
 
 def policy_values(deltas: DataFrame) -> DataFrame:
@@ -97,17 +48,9 @@ def policy_value_stream(spark: SparkSession, root: str, out_dir: str | None = No
     Rerunning with the same ``out_dir`` resumes from the saved progress and
     only processes files that arrived since.
     """
-    ship_package(spark)
     out = out_dir or work_dir(spark, "policy_value_stream")
     src = stream_table(spark, source_dir or root, "hand_steps", glob, max_files_per_trigger)
-    deltas = (src.select("episode_id", "step_id", "step", "done", "reward", "policy")
-              .groupBy("episode_id")
-              .applyInPandasWithState(update_hand, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-    query = (deltas.writeStream.format("parquet")
-             .option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start(f"{out}/deltas"))
-    run_available(query)
-    result = policy_values(spark.read.schema(DELTA_SCHEMA).parquet(f"{out}/deltas"))
+    hands = latest_rows(hand_contributions(src), "episode_id", out)
+    result = policy_values(hands.select(*DELTA_SCHEMA.fieldNames()))
     result.write.mode("overwrite").parquet(f"{out}/result")
     return spark.read.parquet(f"{out}/result")

@@ -10,6 +10,7 @@ import pytest
 from skein.plans import blackjack_jobs as B
 from skein.plans import board_jobs as BJ
 from skein.plans import plate_jobs as PJ
+from skein.sources.schemas import SCHEMAS
 from skein.streaming import board_stream, detection_stream, hand_stream
 from tests.compare import assert_same
 from tests.conftest import data_folder
@@ -92,3 +93,21 @@ def test_policy_values_from_contributions(spark, delta):
         a, b = totals.get(p, (0, 0.0))
         totals[p] = (a + h, b + r)
     assert got == {p: (h, r / h) for p, (h, r) in totals.items() if h > 0}
+
+
+def test_late_steps_replace_what_a_hand_counted_for(spark, scratch):
+    """Made-up hands: a second file repeats a step, completes one hand and breaks another."""
+    row = lambda i, hand, step, done, reward: {"step_id": i, "episode_id": hand, "step": step, "done": done, "reward": reward, "policy": "p"}
+    files = [[row(1, 1, 0, True, 1.0), row(2, 2, 0, False, 0.0)], [row(3, 1, 2, False, 0.0), row(2, 2, 0, False, 0.0), row(4, 2, 1, True, -1.0)]]
+    want = [("p", 1, 1.0), ("p", 1, -1.0)]
+    schema = SCHEMAS["hand_steps"]
+    for rows, result in zip(files, want):
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in/hand_steps.parquet")
+        found = hand_stream.policy_value_stream(spark, f"{scratch}/in", out_dir=f"{scratch}/out")
+        assert [tuple(r) for r in found.select("policy", "hands", "mean_return").collect()] == [result]
+
+
+def test_streams_need_no_python_for_each_group(spark):
+    for contributions, table in ((hand_stream.hand_contributions, "hand_steps"),):
+        plan = contributions(spark.createDataFrame([], SCHEMAS[table]))._jdf.queryExecution().toString()
+        assert "Python" not in plan and "Pandas" not in plan
