@@ -108,6 +108,6 @@ def test_late_steps_replace_what_a_hand_counted_for(spark, scratch):
 
 
 def test_streams_need_no_python_for_each_group(spark):
-    for contributions, table in ((hand_stream.hand_contributions, "hand_steps"),):
+    for contributions, table in (hand_stream.hand_contributions, "hand_steps"), (board_stream.game_contributions, "board_steps"):
         plan = contributions(spark.createDataFrame([], SCHEMAS[table]))._jdf.queryExecution().toString()
         assert "Python" not in plan and "Pandas" not in plan
