@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.context import materialize, ship_package, work_dir
@@ -83,14 +83,17 @@ def _meeting(directions: DataFrame, rows: int, dim: int, threshold: float, miss:
     return in_buckets(directions, index, rows, kind, encode, near, "name_a long, name_b long").distinct()
 
 
+def _unit() -> Column:
+    return F.transform("v", lambda x: F.round(x / F.col("norm"), DIGITS) + F.lit(0.0))          # no negative zeros
+
+
 def _directed(table: DataFrame, model: RandomHyperplaneLSHModel, id_col: str, vec_col: str) -> DataFrame:
     """(id, v, norm, hashes, name, chunks, chunk) for every row but zero vectors, which are 1 apart from all others.
 
     ``name`` is a hash of the row's direction.
     """
     rows = table.select(F.col(id_col).alias("id"), V.as_array(table, vec_col).alias("v")).withColumn("norm", V.norm("v", model.dim)).where("norm > 0")
-    unit = F.transform("v", lambda x: F.round(x / F.col("norm"), DIGITS) + F.lit(0.0))          # no negative zeros
-    rows = rows.select("*", model.hash_column("v").alias("hashes"), F.xxhash64(unit).alias("name"))
+    rows = rows.select("*", model.hash_column("v").alias("hashes"), F.xxhash64(_unit()).alias("name"))
     crowds = rows.groupBy("name").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")).where("chunks > 1")
     return rows.join(crowds, "name", "left").select(
         "id", "v", "norm", "hashes", "name", F.coalesce("chunks", F.lit(1)).alias("chunks")).withColumn(
@@ -113,8 +116,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, model: RandomHyperplaneLSHM
     sides = [materialize(_directed(left, model, id_col, vec_col), f"{path}/a")]
     sides.append(sides[0] if right is left else materialize(_directed(right, model, id_col, vec_col), f"{path}/b"))
     # Directions with one name are few or none, and each is looked up under it.
-    unit = F.transform("v", lambda x: F.round(x / F.col("norm"), DIGITS) + F.lit(0.0))
-    found = [s.select("name", "chunks", unit.alias("vector")).dropDuplicates(["name", "vector"]) for s in sides]
+    found = [s.select("name", "chunks", _unit().alias("vector")).dropDuplicates(["name", "vector"]) for s in sides]
     same = right is left
     marked = found[0].withColumn("mark", F.lit(0))
     if not same:
