@@ -6,8 +6,10 @@ four samples, and those that meet in a band are compared exactly.  Links between
 documents are followed to classes.
 
 Pages made from one template can crowd a band although few of them are similar.  A crowd is
-compared with two leaders first.  Where that leaves several classes, its members are looked up
-again by single samples and pairs of them: what only a few pages share tells which belong together.
+compared with two leaders first, one of them the text with the most common shingles: edited copies
+are closer to their original than to each other.  Where that leaves several classes, every pair of
+members of different classes that can reach the threshold is compared.  Such a pair shares one of
+its rarest shingles, and what follows that shingle in both texts weighs enough.
 
 Samples of a long document each look at a share of its shingles only, at least sixteen of them
 on average, which keeps the work per document constant.  The share depends on the document's
@@ -31,7 +33,7 @@ SHINGLE = 5                     # words
 SAMPLES, ROWS = 128, 4          # of a document, and of a band
 SEEN = 16                       # shingles that a sample looks at, at least, on average
 PARTNERS = 2                    # leaders of a band's bucket that every other member is compared with
-FEW = 8                         # texts with a rare sample in common that are all compared with each other
+PAIRS = 1 << 21                 # pairs that a task looks at together
 EMPHASIS = 0.25                 # how much more a shingle of one document weighs than one that all documents have
 COUNTERS, TABLES = 1 << 17, 2   # of the sketch of document frequencies
 CHUNK = 1 << 13                 # counters that travel together
@@ -100,11 +102,25 @@ class _Sets:
     def __init__(self, column, weights: np.ndarray):
         self.keys, times, self.borders = _shingles(column)
         # the emptier counter knows better: it gives the larger weight
-        self.weight = times * np.max([w[at] for w, at in zip(weights, _counters(self.keys))], axis=0) if len(self.keys) else np.zeros(0)
-        self.total = np.diff(np.concatenate([[0], np.cumsum(self.weight)])[self.borders])
-
-    def bands(self, *rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """Text index and key of every band of every text with words, for bands of each number of ``rows``."""
+        self.rarity = np.max([w[at] for w, at in zip(weights, _counters(self.keys))], axis=0) if len(self.keys) else np.zeros(0)
+        self.weight = times * self.rarity
+        self.total, self.shingles = (np.diff(np.concatenate([[0], np.cumsum(x)])[self.borders]) for x in (self.weight, times))
+
+    def rarest(self, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rarest shingles of every text, one of which each similar text has too.
+
+        Text index, key, and the weights of the whole text and of the part from this shingle on.
+        """
+        of = np.repeat(np.arange(len(self.total)), np.diff(self.borders))
+        by = np.lexsort((self.keys, -self.rarity, of))
+        ends = np.cumsum(self.weight[by])
+        total = self.total[of]
+        rest = np.append(0, ends)[self.borders[1:]][of] - ends + self.weight[by]
+        kept = np.flatnonzero(rest >= threshold * total * (1 - 1e-6))
+        return of[kept], self.keys[by[kept]], np.stack([total[kept], rest[kept]], 1).astype(np.float32)
+
+    def bands(self) -> tuple[np.ndarray, np.ndarray]:
+        """Text index and key of every band of every text with words."""
         of, keys = [], []
         level = np.floor(np.log2(np.maximum(self.total, 1))).astype(int)
         near = np.floor(np.log2(np.maximum(self.total, 1) / 0.79)).astype(int)      # similar texts may lie one level up
@@ -113,10 +129,8 @@ class _Sets:
             chosen = np.flatnonzero(((level == at) | (near == at)) & (size > 0))
             for low in range(0, len(chosen), 256):
                 part = chosen[low:low + 256]
-                samples = self._level(part, at)
-                for wide in rows:
-                    of.append(np.repeat(part, SAMPLES // wide))
-                    keys.append(_band_keys(samples, wide, at).ravel())
+                of.append(np.repeat(part, SAMPLES // ROWS))
+                keys.append(_band_keys(self._level(part, at), at).ravel())
         return (np.concatenate(of), np.concatenate(keys)) if of else (np.zeros(0, int), np.zeros(0, U))
 
     def _level(self, chosen: np.ndarray, level: int) -> np.ndarray:
@@ -146,11 +160,11 @@ class _Sets:
         return out
 
 
-def _band_keys(samples: np.ndarray, rows: int, level: int) -> np.ndarray:
-    """One key for every ``rows`` samples in a row."""
-    bands = samples.reshape(len(samples), -1, rows)
+def _band_keys(samples: np.ndarray, level: int) -> np.ndarray:
+    """One key for every ``ROWS`` samples in a row."""
+    bands = samples.reshape(len(samples), -1, ROWS)
     total = np.full(bands.shape[:2], level, U) + np.arange(bands.shape[1], dtype=U) * U(64)
-    for row in range(rows):
+    for row in range(ROWS):
         total = mix(total * U(BASE) + bands[:, :, row])
     return total
 
@@ -193,27 +207,61 @@ def _runs(values: np.ndarray) -> list[int]:
     return [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)] if len(values) else []
 
 
+def _within_reach(keys: np.ndarray, group: np.ndarray, total: np.ndarray, rest: np.ndarray, threshold: float):
+    """Pairs (i, j) of entries with one key and different groups that can be similar, in arrays of bounded size.
+
+    ``total`` weighs an entry's text and ``rest`` what follows the shared key, which is all that two texts
+    have in common if this is the first key they share.  Entries are sorted by key and total.
+    """
+    if not len(keys):
+        return
+    run = np.cumsum(np.append(0, keys[1:] != keys[:-1]))
+    by = np.lexsort((group, run))
+    cuts = np.array(_runs(np.cumsum(np.append(0, (run[by][1:] != run[by][:-1]) | (group[by][1:] != group[by][:-1])))))
+    of, size = run[by[cuts[:-1]]], np.diff(cuts)
+    largest = np.lexsort((size, of))[np.append(np.flatnonzero(np.diff(of)), len(of) - 1)]
+    other = np.flatnonzero(group != group[by[cuts[largest]]][run])              # members of the largest group needn't meet each other
+    most = (rest * (1 + threshold) / threshold - total) * (1 + 1e-5)            # that a similar text can weigh
+    scale = 4 * total.max()
+    place = run * scale + total
+    low = np.searchsorted(place, run[other] * scale + threshold * total[other] * (1 - 1e-5))
+    count = np.maximum(np.searchsorted(place, run[other] * scale + most[other], "right") - low, 0)
+    ends = np.cumsum(count)
+    for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
+        at = np.arange(start, min(start + PAIRS, ends[-1]))
+        which = np.searchsorted(ends, at, "right")
+        i, j = other[which], low[which] + at - ends[which] + count[which]
+        near = (group[i] != group[j]) & (total[i] <= most[j])
+        yield i[near], j[near]
+
+
 def _search(docs: DataFrame, weights, threshold: float, again: bool) -> DataFrame:
     """Links (a, b) between similar documents and, marked ``crowd``, the members a of each crowded band b.
 
     Links that add nothing to the classes are left out, and equal texts stand for each other.
-    Documents that share a band are compared with the first ``PARTNERS`` members of its bucket, in
-    an order that differs from band to band.  With ``again``, ``docs`` have the ``class_id`` found so
-    far, and members of different classes are compared if they share a rare sample or pair of samples.
+    Documents that share a band are compared with ``PARTNERS`` members of its bucket: the one with the
+    most common shingles, and others that differ from band to band.  With ``again``, ``docs`` have the
+    ``class_id`` found so far, and all members of different classes that can be similar are compared.
     """
     blocks, count = text_blocks(docs, others=again)
 
     def sample(table: pa.Table) -> pa.Table:
         table = in_order(table)
         table = table.take(pa.array(np.unique(_firsts(table))))
-        of, keys = _Sets(table["text"], weights.value).bands(*((1, 2) if again else (ROWS,)))
+        sets, ids = _Sets(table["text"], weights.value), table["doc_id"].to_numpy()
         if again:
-            of_text = pc.struct_field(table["row"].combine_chunks(), "class_id").to_numpy().astype(np.int64).view(U)
+            of, keys, reach = sets.rarest(threshold)
+            group = pc.struct_field(table["row"].combine_chunks(), "class_id").to_numpy().astype(np.int64)
+            more = np.column_stack([ids[of], group[of], reach.view(np.int64)])
         else:
+            of, keys = sets.bands()
             data, offsets = text_bytes(table["text"])
-            of_text = span_hashes(data, offsets[:-1], offsets[1:])
+            # texts of common shingles get low numbers
+            rare = np.clip((sets.total / np.maximum(sets.shingles, 1) - 1) / EMPHASIS, 0, 1) * 0xFFFF
+            of_text = (rare.astype(U) << U(48)) | (span_hashes(data, offsets[:-1], offsets[1:]) >> U(16))
+            more = np.column_stack([ids[of], of_text[of].view(np.int64)])
         by = np.argsort(keys)
-        keys, more = keys[by], np.stack([table["doc_id"].to_numpy()[of], of_text[of].view(np.int64)], 1)[by]
+        keys, more = keys[by], more[by]
         bucket = ((keys >> U(32)) * U(count) >> U(32)).astype(int)
         cuts, block = _runs(bucket), table["block"][0].as_py()
         return _messages([(int(bucket[a]), block, keys[a:b].tobytes(), more[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])])
@@ -229,7 +277,7 @@ def _search(docs: DataFrame, weights, threshold: float, again: bool) -> DataFram
         new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])])
         pairs = [np.hstack([rows[np.flatnonzero(new)[np.cumsum(new) - 1]][~new], rows[~new]])]       # equal texts: one stands for all
         keys, text, rows = keys[new], text[new], rows[new]
-        order = np.lexsort((mix(keys ^ mix(text)), keys))
+        order = np.lexsort((mix(keys ^ mix(text)), np.append(False, keys[1:] == keys[:-1])[:len(keys)], keys))     # the commonest leads
         keys, rows = keys[order], rows[order]
         cuts = np.array(_runs(keys))
         start, size = np.repeat(cuts[:-1], np.diff(cuts)), np.repeat(np.diff(cuts), np.diff(cuts))
@@ -243,25 +291,27 @@ def _search(docs: DataFrame, weights, threshold: float, again: bool) -> DataFram
         return pa.concat_tables([asking(np.concatenate(pairs)), _messages(
             [(0, int(rows[crowd[a], 0]), b"", members[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])])])
 
-    def propose_rare(table: pa.Table) -> pa.Table:
-        """As ``propose``, for members of different classes that share what few texts have."""
+    def propose_rest(table: pa.Table) -> pa.Table:
+        """As ``propose``, for all members of different classes that can be similar."""
         sizes = [len(k) // 8 for k in table["keys"].to_pylist()]
-        keys, more = received(table), received(table, np.int64, "more").reshape(-1, 2)
-        rows = np.column_stack([np.repeat(table["block"].to_numpy().astype(np.int64), sizes), more[:, 0]])
-        order = np.argsort(keys)
-        keys, rows, group = keys[order], rows[order], more[order, 1]
-        cuts = np.array(_runs(keys))
-        few = np.repeat(np.diff(cuts) <= FEW, np.diff(cuts))
-        pairs = [np.zeros((0, 4), np.int64)]
-        for k in range(1, min(FEW, len(keys))):
-            first = np.flatnonzero(few[:-k] & (keys[k:] == keys[:-k]) & (group[k:] != group[:-k]))
-            pairs.append(np.hstack([rows[first], rows[first + k]]))
-        return asking(np.concatenate(pairs))
-
-    def asking(pairs: np.ndarray) -> pa.Table:
+        keys, more = received(table), received(table, np.int64, "more").reshape(-1, 3)
+        total, rest = np.ascontiguousarray(more[:, 2]).view(np.float32).reshape(-1, 2).T.astype(float)
+        order = np.lexsort((total, keys))
+        rows = np.column_stack([np.repeat(table["block"].to_numpy().astype(np.int64), sizes), more[:, 0]])[order]
+        pairs = np.zeros((0, 4), np.int64)
+        for i, j in _within_reach(keys[order], more[order, 1], total[order], rest[order], threshold):
+            pairs = distinct(np.concatenate([pairs, np.hstack([rows[i], rows[j]])]))
+        return asking(pairs)
+
+    def distinct(pairs: np.ndarray) -> np.ndarray:
         turn = pairs[:, 1] > pairs[:, 3]                       # the smaller id first, so that a pair of several bands is one
         pairs[turn] = pairs[turn][:, [2, 3, 0, 1]]
-        pairs = np.unique(pairs[pairs[:, 1] != pairs[:, 3]], axis=0)
+        pairs = pairs[pairs[:, 1] != pairs[:, 3]]
+        pairs = pairs[np.lexsort((pairs[:, 3], pairs[:, 1], pairs[:, 0]))]
+        return pairs[np.append(True, (pairs[1:, 1] != pairs[:-1, 1]) | (pairs[1:, 3] != pairs[:-1, 3]))[:len(pairs)]]
+
+    def asking(pairs: np.ndarray) -> pa.Table:
+        pairs = distinct(pairs)
         cuts = _runs(pairs[:, 0])
         return _messages([(0, int(pairs[a, 0]), pairs[a:b, 1:].tobytes(), b"") for a, b in zip(cuts, cuts[1:])])
 
@@ -304,7 +354,7 @@ def _search(docs: DataFrame, weights, threshold: float, again: bool) -> DataFram
         return pa.table({"a": found[:, 0], "b": found[:, 1], "crowd": np.arange(len(found)) >= len(links)})
 
     by_block = blocks.groupBy("block")
-    asked = by_block.applyInArrow(sample, MESSAGE).groupBy("bucket").applyInArrow(propose_rare if again else propose, MESSAGE)
+    asked = by_block.applyInArrow(sample, MESSAGE).groupBy("bucket").applyInArrow(propose_rest if again else propose, MESSAGE)
     leads = by_block.cogroup(asked.groupBy("block")).applyInArrow(lead, MESSAGE.replace("bucket int", "bucket long"))
     return by_block.cogroup(leads.groupBy("block")).applyInArrow(compare, "a long, b long, crowd boolean")
 

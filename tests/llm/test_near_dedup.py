@@ -5,8 +5,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from skein.llm import near_dedup
 from skein.llm.near_dedup import EMPHASIS, classes, drop_near_duplicates, near_duplicates
 from tests.llm.rows import SCHEMA
 
@@ -85,7 +87,6 @@ def test_similar_pages_among_many_of_one_template(spark):
 
 
 def test_long_chains_take_few_steps(spark, monkeypatch):
-    from skein.llm import near_dedup
     steps, write = [], near_dedup.materialize
     monkeypatch.setattr(near_dedup, "materialize", lambda df, path: steps.append(path) or write(df, path))
     found = classes(spark.range(1000).selectExpr("id as a", "id + 1 as b")).collect()
@@ -101,3 +102,46 @@ def test_different_texts_under_one_id_and_clashing_names(spark):
     assert found.columns == docs.columns
     kept = sorted((r.text, r.key) for r in found.collect())
     assert kept in ([("quite another text", 6), (text, 5)], [("quite another text", 6), (text, 7)])
+
+
+def test_edited_copies_meet_their_original(spark):
+    """Made-up texts with 300 copies each, which are similar to the original but not to each other."""
+    draw, rows = random.Random(4), []
+    for group in range(4):
+        words = [f"g{group}w{i}" for i in range(400)]
+        for copy in range(301):
+            own = list(words)
+            for at in draw.sample(range(5, 395, 6), 7 if copy != 150 else 0):
+                own[at] = f"x{draw.randrange(10**9)}"
+            rows.append((len(rows), " ".join(own), 0, ""))
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()}
+    assert [len({found[301 * group + i] for i in range(301)}) for group in range(4)] == [1] * 4
+    assert len(set(found.values())) == 4
+
+
+def test_similar_pages_that_share_only_what_many_have(spark):
+    """Made-up pages of one template with eight gaps, each filled in one of twelve ways; at most three may differ."""
+    ways = np.random.default_rng(3).integers(0, 12, (1500, 8))
+    rows = [(i, " ".join([f"t{k}" for k in range(36)] + [f"g{gap}w{way}n{k}" if k < 9 else f"t{gap}n{k}" for gap, way in enumerate(own) for k in range(45)]), 0, "")
+            for i, own in enumerate(ways.tolist())]
+    near = [(i, j) for i, own in enumerate(ways) for j in np.flatnonzero((ways[:i] != own).sum(1) <= 3).tolist()]
+    above = list(range(1500))
+    top = lambda x: x if above[x] == x else top(above[x])
+    for i, j in near:
+        above[top(i)] = top(j)
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()}
+    assert len(near) > 100 and [p for p in near if found[p[0]] != found[p[1]]] == []
+    assert len(set(found.values())) == len({top(i) for i in range(1500)})
+
+
+@pytest.mark.parametrize("most", [50, 1 << 20])
+def test_all_pairs_within_reach_are_found(monkeypatch, most):
+    monkeypatch.setattr(near_dedup, "PAIRS", most)
+    draw = np.random.default_rng(2)
+    keys, group, total = np.sort(draw.integers(0, 12, 400)), draw.integers(0, 9, 400) // 4, draw.uniform(50, 90, 400)
+    by = np.lexsort((total, keys))
+    total, rest = total[by], total[by] * draw.uniform(0.8, 1, 400)
+    found = [pair for i, j in near_dedup._within_reach(keys, group, total, rest, 0.8) for pair in zip(i.tolist(), j.tolist())]
+    reach = lambda i, j: min(rest[i], rest[j]) >= 0.8 / 1.8 * (total[i] + total[j])
+    wanted = {(i, j) for i in range(400) for j in range(i) if keys[i] == keys[j] and group[i] != group[j] and reach(i, j)}
+    assert wanted and {(max(p), min(p)) for p in found} == wanted
