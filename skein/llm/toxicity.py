@@ -112,24 +112,28 @@ def _entries(texts: DataFrame, share: float) -> list[str]:
     return [r.entry for r in entries.where(sure >= CERTAIN).orderBy(sure.desc(), "entry").limit(ENTRIES).collect()]
 
 
-def _found(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(entry, before, after, toxic): every entry found in ``texts``, with the phrases of its word and a neighbour."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+def _found(texts: DataFrame, entries: list[str]) -> DataFrame:
+    """(entry, before, after, toxic): every entry found in ``texts``, with the phrases of its word and a neighbour.
+
+    An entry is given by its place in ``entries``.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(ToxicityModel(dict.fromkeys(entries, 1.0)))
 
     def find(batches):
+        place = {entry: i for i, entry in enumerate(shared.value.weights)}
         for batch in batches:
             rows = set()
             for folded, toxic in zip(batch.column("folded").to_pylist(), batch.column("toxic").to_pylist()):
                 for end, (entry, _) in shared.value.automaton.iter(folded) if shared.value.weights else ():
                     start = end - len(entry) + 1
                     close = folded.index(" ", start + 1)
-                    rows.add((entry, folded[folded.rfind(" ", 0, start) if start else 0:close + 1],
+                    rows.add((place[entry], folded[folded.rfind(" ", 0, start) if start else 0:close + 1],
                               folded[start:folded.find(" ", close + 1) + 1 or None], toxic))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)] if rows else
-                                             [pa.array([], t) for t in (pa.string(), pa.string(), pa.string(), pa.int32())],
-                                             schema=pa.schema([("entry", pa.string()), ("before", pa.string()), ("after", pa.string()), ("toxic", pa.int32())]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.string(), pa.int32()))] if rows else
+                                             [pa.array([], t) for t in (pa.int32(), pa.string(), pa.string(), pa.int32())],
+                                             schema=pa.schema([("entry", pa.int32()), ("before", pa.string()), ("after", pa.string()), ("toxic", pa.int32())]))
 
-    return texts.select("folded", "toxic").mapInArrow(find, "entry string, before string, after string, toxic int")
+    return texts.select("folded", "toxic").mapInArrow(find, "entry int, before string, after string, toxic int")
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 20_000) -> ToxicityModel:
@@ -157,15 +161,16 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     if not toxic:
         return ToxicityModel()
     share = min(toxic / total, 0.99)
-    rows = materialize(_found(learnt, ToxicityModel(dict.fromkeys(_entries(learnt, share), 1.0))), f"{path}/found").distinct()
+    entries = _entries(learnt, share)
+    rows = materialize(_found(learnt, entries).distinct(), f"{path}/found")
     kinds = F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
     sure = rows.groupBy("entry").agg(*kinds).where(surprise(F.col("toxic"), F.col("clean"), share) >= CERTAIN)
-    counts = {r.entry: (r.toxic, r.clean) for r in sure.collect()}
+    counts = {entries[r.entry]: (r.toxic, r.clean) for r in sure.collect()}
     # a beginning that is nearly always continued in one way says no more than the longer entry
     told = {(e[:-1])[:LONG + 1] for e, (n, _) in counts.items() if n >= 0.9 * counts.get((e[:-1])[:LONG + 1], (np.inf,))[0]}
     counts = {e: c for e, c in counts.items() if e not in told}
     weights = {e: float(np.log((t + 0.5) / (toxic + 1)) - np.log((c + 0.5) / (total - toxic + 1))) for e, (t, c) in counts.items()}
-    model = ToxicityModel({e: w for e, w in weights.items() if w >= TELLING}, _exceptions(rows, counts))
+    model = ToxicityModel({e: w for e, w in weights.items() if w >= TELLING}, _exceptions(rows, entries, counts))
     shared = spark.sparkContext.broadcast(model)
 
     @arrow_udf("double")
@@ -178,13 +183,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     return ToxicityModel(model.weights, model.exceptions, slope, bias)
 
 
-def _exceptions(rows: DataFrame, counts: dict[str, tuple[int, int]]) -> list[str]:
+def _exceptions(rows: DataFrame, entries: list[str], counts: dict[str, tuple[int, int]]) -> list[str]:
     """Phrases of two words in which an entry is certainly less often toxic than it is elsewhere."""
-    mixed = [(e, t / (t + c)) for e, (t, c) in counts.items() if c]
+    mixed = {e: t / (t + c) for e, (t, c) in counts.items() if c}
     if not mixed:
         return []
-    usual = rows.sparkSession.createDataFrame(mixed, "entry string, share double")
-    phrases = (rows.join(F.broadcast(usual), "entry").select("entry", "share", "toxic", F.explode(F.array("before", "after")).alias("phrase"))
+    usual = F.lit(np.array([mixed.get(e, -1.0) for e in entries]))
+    phrases = (rows.withColumn("share", F.get(usual, "entry")).where("share >= 0").select("entry", "share", "toxic", F.explode(F.array("before", "after")).alias("phrase"))
                .groupBy("entry", "share", "phrase").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
     sure = surprise(F.col("toxic"), F.col("clean"), F.col("share"))
     kept = phrases.where((sure <= -CERTAIN) & (F.col("toxic") < F.col("clean"))).groupBy("phrase").agg(F.min(sure).alias("sure"))

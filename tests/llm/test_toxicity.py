@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from skein.llm import toxicity
 from skein.llm.toxicity import ToxicityModel, fit_toxicity_model, fold, score_toxicity
 from tests.conftest import data_folder
 
@@ -70,3 +71,15 @@ def test_nothing_to_learn(spark):
 def test_longest_entry_counts():
     found = ToxicityModel({" ab": 1.0, " abc ": 2.0, " q ": 3.0}, [" x q "]).matches(fold("ABC. abd q x q"))
     assert [(e, w) for _, e, w in found] == [(" abc ", 2.0), (" ab", 1.0), (" q ", 3.0)]
+
+
+def test_phrases_are_written_once(spark, monkeypatch):
+    """Made-up documents, each four times in different partitions."""
+    written, write = {}, toxicity.materialize
+    monkeypatch.setattr(toxicity, "materialize", lambda df, path: written.setdefault(path.rsplit("/", 1)[1], write(df, path)))
+    rows, labels = labelled(400)
+    copies = lambda part: [(i + 1000 * k, *rest) for k in range(4) for i, *rest in part]
+    fit_toxicity_model(spark.createDataFrame(copies(rows), SCHEMA).repartition(4),
+                       spark.createDataFrame(copies(labels), "doc_id long, toxic int"))
+    found = written["found"]
+    assert found.count() == found.distinct().count() > 0
