@@ -83,3 +83,15 @@ def test_phrases_are_written_once(spark, monkeypatch):
                        spark.createDataFrame(copies(labels), "doc_id long, toxic int"))
     found = written["found"]
     assert found.count() == found.distinct().count() > 0
+
+
+def test_a_document_counts_once_for_an_entry(spark, monkeypatch):
+    """Made-up documents; all have a word that begins with "sal", and a few toxic ones have many."""
+    sought, search = [], toxicity._found
+    monkeypatch.setattr(toxicity, "_found", lambda texts, entries: sought.extend(entries) or search(texts, entries))
+    rows, labels = labelled()
+    many = " ".join(f"sal{a}{b}" for a in "bcdfghjk" for b in "bcdfghjk")
+    rows = [(i, f"{text} salb", *rest) for i, text, *rest in rows] + [(5000 + i, many, 0, "x") for i in range(8)]
+    labels += [(5000 + i, 1) for i in range(8)]
+    fit_toxicity_model(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert " gro" in sought and " sal" not in sought
