@@ -59,8 +59,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     eight = np.ndarray(len(data) + 1, U, padded, strides=(1,))      # the eight bytes from any position
     size = ends - starts
     out = mix(size.astype(U) + U(1))
-    left = np.flatnonzero(size <= SHORT)
-    done = 0
+    # most spans end within eight bytes, so these are read for all at once
+    short = mix(out * U(BASE) + (eight[starts] << (np.maximum(0, 8 - size).astype(U) * U(8))))
+    out = np.where(size > 0, short, out)
+    left, done = np.flatnonzero(size <= SHORT), 8
     while len(left := left[size[left] > done]):
         spare = np.maximum(0, done + 8 - size[left]).astype(U) * U(8)
         out[left] = mix(out[left] * U(BASE) + (eight[starts[left] + done] << spare))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.context import materialize, ship_package, work_dir
-from skein.llm.arrays import U, mix, span_hashes, text_bytes, window_hashes, word_spans
+from skein.llm.arrays import BASE, U, mix, span_hashes, text_bytes, word_spans
 from skein.llm.blocks import MESSAGE, SCHEMA, in_order, opened, squeezed, text_blocks
 
 LONGEST = 4                     # words in a state
@@ -43,24 +43,22 @@ def held_out(doc_ids: list) -> np.ndarray:
 
 
 class _Distinct:
-    """Sorted distinct keys of an array, and numbers that go from items to their keys and back."""
+    """Sorted distinct keys of an array, and the place of every item's among them."""
 
-    def __init__(self, keys: np.ndarray):
-        self.order = np.argsort(keys)
-        ordered = keys[self.order]
-        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(keys)]
-        self.starts = np.flatnonzero(new)
-        self.keys = ordered[self.starts]
+    def __init__(self, items: np.ndarray):
+        order = np.argsort(items)
+        ordered = items[order]
+        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(items)]
+        self.keys, self.places = ordered[new], np.empty(len(items), np.int64)
+        self.places[order] = np.cumsum(new) - 1
 
     def total(self, numbers: np.ndarray) -> np.ndarray:
         """The sum of the items' numbers for every key."""
-        return np.add.reduceat(numbers[self.order].astype(np.int64), self.starts) if len(self.keys) else np.zeros(0, np.int64)
+        return np.bincount(self.places, numbers, len(self.keys)).astype(np.int64)
 
     def each(self, numbers: np.ndarray) -> np.ndarray:
         """For every item the number of its key."""
-        out = np.empty(len(self.order), np.int64)
-        out[self.order] = np.repeat(numbers, np.diff(np.append(self.starts, len(self.order))))
-        return out
+        return numbers[self.places]
 
 
 class _Tokens:
@@ -81,14 +79,17 @@ class _Tokens:
         self.runs: list[tuple[np.ndarray, _Distinct, np.ndarray]] = []      # for each length, where runs end, their keys and counts
 
     def keys(self, size: int, ends: np.ndarray) -> np.ndarray:
-        """Keys of the runs of ``size`` tokens that end at the given ones."""
-        keys = mix(window_hashes(self.tokens, size)[ends - size + 1] + U(size)) if len(ends) else np.zeros(0, U)
-        return keys if size == 1 else keys >> U(self.spare) << U(self.spare)
+        """Keys of the runs of ``size`` tokens that end at the given ones; tokens are hashes already."""
+        if size == 1:
+            return self.tokens[ends]
+        keys = np.zeros(len(ends), U)
+        for back in reversed(range(size)):
+            keys = keys * U(BASE) + self.tokens[ends - back]
+        return mix(keys) >> U(self.spare) << U(self.spare)
 
     def longer(self) -> tuple[np.ndarray, _Distinct]:
         """Where the next longer runs worth counting end, and their keys."""
-        size = len(self.seen) + 1
-        ends = np.arange(len(self.tokens))
+        size, ends = len(self.seen) + 1, np.arange(len(self.tokens))
         if size > 1:
             often = self.seen[-1] > 1
             ends = ends[1:][(self.place[1:] >= size - 1) & often[1:] & often[:-1]]

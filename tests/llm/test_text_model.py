@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from skein.llm import text_model
@@ -89,3 +90,12 @@ def test_scores_equal_those_of_a_tree_in_plain_python(spark, monkeypatch, block_
 
 def test_no_documents(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_distinct_keys_and_their_items():
+    keys = np.random.default_rng(4).integers(0, 50, 400).astype(np.uint64)
+    found, numbers = text_model._Distinct(keys), np.arange(400)
+    assert found.keys.tolist() == sorted(set(keys.tolist()))
+    assert found.total(numbers).tolist() == [numbers[keys == k].sum() for k in found.keys]
+    assert (found.each(found.keys) == keys).all()
+    assert len(text_model._Distinct(keys[:0]).total(numbers[:0])) == 0
