@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skein.llm import text_model
@@ -99,3 +100,29 @@ def test_distinct_keys_and_their_items():
     assert found.total(numbers).tolist() == [numbers[keys == k].sum() for k in found.keys]
     assert (found.each(found.keys) == keys).all()
     assert len(text_model._Distinct(keys[:0]).total(numbers[:0])) == 0
+
+
+@pytest.mark.parametrize("keys", [[], [7], [7] * 5, [2**64 - 1, 0, 2**63, 0], [2**63 + 3, 5, 2**63 + 1, 2**63 + 2, 4, 2**63 + 1]])
+def test_keys_that_differ_in_any_bit_are_sorted(keys):
+    keys = np.array(keys, np.uint64)
+    order = text_model._order(keys)
+    assert sorted(order.tolist()) == list(range(len(keys)))
+    assert keys[order].tolist() == sorted(keys.tolist())
+
+
+def test_a_block_keeps_its_tokens_in_less_space_than_its_texts():
+    draw = random.Random(2)
+    texts = [" ".join(f"Word{int(draw.paretovariate(0.7)) % 5000}" for _ in range(300)) for _ in range(200)]     # made-up words
+    texts = ["", *texts, " \n", "word1 WORD1 É", ""]
+    ids = [None, *range(len(texts) - 1)]
+    row = text_model.coded(pa.table({"block": pa.array([3] * len(texts), pa.int32()), "doc_id": pa.array(ids, pa.int64()), "text": texts}))
+    assert row.num_rows == 1 and row.nbytes < sum(map(len, texts)) / 2
+    block = text_model._Tokens(row, 1)
+    assert (block.block, block.doc_ids.to_pylist()) == (3, ids)
+    found = np.split(block.tokens, block.first[1:])
+    assert [len(f) for f in found] == block.sizes.tolist() == [len(tokens(t)) for t in texts]
+    hashes = {}
+    for own, text in zip(found, texts):
+        for key, token in zip(own.tolist(), tokens(text)):
+            assert hashes.setdefault(token, key) == key
+    assert len(set(hashes.values())) == len(hashes)
